@@ -1,0 +1,50 @@
+"""Statistics written as Spark column expressions.
+
+All of them stay inside the JVM (higher-order functions on arrays, guarded
+division), so they run in whole-stage code generation with no Python.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def safe_ratio(numerator: Column, denominator: Column) -> Column:
+    """``numerator / denominator``, NULL when the divisor is zero or NULL."""
+    return F.try_divide(numerator, denominator)
+
+
+def interpolated_quantile(sorted_values: Column, p: float) -> Column:
+    """Linearly interpolated quantile of an ascending array.
+
+    For ``x[0..n-1]`` and ``h = p * (n - 1)`` the result is
+    ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])``; NULL for an
+    empty array.
+    """
+    n = F.size(sorted_values)
+    h = F.lit(p) * (n - F.lit(1))
+    lo_idx = F.floor(h).cast("int")
+    hi_idx = F.ceil(h).cast("int")
+    lo = F.get(sorted_values, lo_idx)
+    hi = F.get(sorted_values, hi_idx)
+    return F.when(n > 0, lo + (h - lo_idx) * (hi - lo))
+
+
+def tail_mean(values: Column, threshold: Column) -> Column:
+    """Mean of the array values at or below ``threshold``; NULL when none."""
+    tail = F.filter(values, lambda x: x <= threshold)
+    total = F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x)
+    return F.try_divide(total, F.size(tail).cast("double"))
+
+
+def sample_correlation(x: str, y: str, window) -> Column:
+    """Pearson correlation over a window as sample covariance over deviations.
+
+    Spark's ``corr`` fails on a constant series under ANSI mode; this form
+    gives NULL for fewer than two rows or a zero deviation instead.
+    """
+    cov = F.covar_samp(x, y).over(window)
+    sx = F.stddev_samp(x).over(window)
+    sy = F.stddev_samp(y).over(window)
+    return F.try_divide(cov, sx * sy)
