@@ -86,31 +86,40 @@ def approx_ticker_count(landed: DataFrame, rsd: float = 0.01) -> DataFrame:
     return landed.agg(F.approx_count_distinct("ticker", rsd).cast("bigint").alias("approx_tickers"))
 
 
-def gate_report(landed: DataFrame, landed_macro: DataFrame, instruments: DataFrame,
-                macro_series: DataFrame) -> DataFrame:
-    """The four raw-data checks as ``check, observed, passed`` rows.
-
-    Prices and their reference count are reduced in one aggregate, macro
-    series and theirs in another; each yields one row.
-    """
-    prices = landed.select(
-        F.col("close"), F.col("date"), F.col("ticker"), F.lit(0).alias("_ref")
+def price_check_totals(landed: DataFrame, instruments: DataFrame) -> DataFrame:
+    """One row: NULL closes, newest date, distinct tickers and the instrument count."""
+    tagged = landed.select(
+        F.col("close").isNull().cast("bigint").alias("_missing"), F.col("date"), F.col("ticker"),
+        F.lit(0).alias("_ref"),
     ).unionByName(instruments.select(
-        F.lit(None).cast("double").alias("close"), F.lit(None).cast("date").alias("date"),
+        F.lit(0).cast("bigint").alias("_missing"), F.lit(None).cast("date").alias("date"),
         F.lit(None).cast("string").alias("ticker"), F.lit(1).alias("_ref")))
-    p = prices.agg(
-        F.count_if((F.col("_ref") == 0) & F.col("close").isNull()).cast("bigint").alias("missing"),
+    return totals_from_partials(tagged)
+
+
+def totals_from_partials(tagged: DataFrame) -> DataFrame:
+    """Combine ``_missing, date, ticker, _ref`` rows (raw rows or per-batch partials)."""
+    return tagged.agg(
+        F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("missing"),
         F.max("date").alias("latest"),
         F.count_distinct("ticker").cast("bigint").alias("tickers"),
         F.count_if(F.col("_ref") == 1).cast("bigint").alias("instruments"),
     )
-    macro = landed_macro.select(F.col("series_id"), F.lit(0).alias("_ref")).unionByName(
+
+
+def macro_check_totals(landed_macro: DataFrame, macro_series: DataFrame) -> DataFrame:
+    """One row: distinct landed series and the catalog's series count."""
+    tagged = landed_macro.select(F.col("series_id"), F.lit(0).alias("_ref")).unionByName(
         macro_series.select(F.lit(None).cast("string").alias("series_id"), F.lit(1).alias("_ref")))
-    m = macro.agg(
+    return tagged.agg(
         F.count_distinct("series_id").cast("bigint").alias("series"),
         F.count_if(F.col("_ref") == 1).cast("bigint").alias("catalogued"),
     )
 
+
+def gate_rows(p: DataFrame, m: DataFrame) -> DataFrame:
+    """The four ``check, observed, passed`` rows from the two one-row totals."""
+
     def row(check, observed, passed):
         return F.struct(F.lit(check).alias("check"), observed.cast("string").alias("observed"),
                         passed.alias("passed"))
@@ -126,6 +135,16 @@ def gate_report(landed: DataFrame, landed_macro: DataFrame, instruments: DataFra
     return prices_rows.unionByName(macro_rows).select("r.check", "r.observed", "r.passed")
 
 
+def gate_report(landed: DataFrame, landed_macro: DataFrame, instruments: DataFrame,
+                macro_series: DataFrame) -> DataFrame:
+    """The four raw-data checks as ``check, observed, passed`` rows.
+
+    Prices and their reference count are reduced in one aggregate, macro
+    series and theirs in another; each yields one row.
+    """
+    return gate_rows(price_check_totals(landed, instruments), macro_check_totals(landed_macro, macro_series))
+
+
 def quality_gate(spark: SparkSession, landed: DataFrame, landed_macro: DataFrame, instruments: DataFrame,
                  macro_series: DataFrame, enforce: bool = True, report_path: str | None = None) -> DataFrame:
     """Run the four raw-data checks, write the report, then stop the run if any failed.
