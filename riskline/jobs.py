@@ -220,8 +220,14 @@ def var_by_regime(spark: SparkSession, root: str) -> DataFrame:
     return reports.var_by_regime(models(spark, root).overlay)
 
 
+def shared_models(spark: SparkSession, root: str) -> RiskModels:
+    """Models for jobs that read several marts: the staged panel and the risk
+    panel are checkpointed once and every mart is derived from them."""
+    return models(spark, root).materialize("staged", "panel")
+
+
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
-    m = models(spark, root)
+    m = shared_models(spark, root)
     return reports.date_coverage({
         "mart_var_cvar": m.var_cvar,
         "mart_risk_ratios": m.risk_ratios,
@@ -264,7 +270,7 @@ def benchmark_beta_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_tests(spark: SparkSession, root: str) -> DataFrame:
-    return quality.mart_tests(models(spark, root).model_tables())
+    return quality.mart_tests(shared_models(spark, root).model_tables())
 
 
 # Files.
@@ -276,7 +282,7 @@ def write_series_files(spark: SparkSession, root: str, out: str | None = None) -
 
 def export_marts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "exports")
-    return files.export_marts(models(spark, root).marts(), out)
+    return files.export_marts(shared_models(spark, root).marts(), out)
 
 
 def read_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -290,7 +296,7 @@ def read_export(spark: SparkSession, root: str, out: str | None = None) -> DataF
 def export_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the six marts, then profile the written folders in export order."""
     out = out or scratch_path(spark, "exports")
-    files.export_marts(models(spark, root).marts(), out)
+    files.export_marts(shared_models(spark, root).marts(), out)
     return files.export_profile(spark, out, settings.MART_NAMES)
 
 

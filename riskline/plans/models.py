@@ -13,9 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.operators import correlation, curate, drawdown, macro, prices, quality, reports, rolling, tail
+from riskline import settings
+from riskline.operators import correlation, curate, drawdown, macro, prices, quality, ratios, reports, rolling, tail
 from riskline.operators.ratios import RISK_RATIOS_COLUMNS, ROLLING_BETA_COLUMNS
-from riskline.plans.panel import overlay_from_panel, pin_partitions, risk_panel
+from riskline.plans.panel import latest_slice, overlay_from_panel, pin_partitions, risk_panel
 from riskline.sources import landing
 from riskline.sources.tables import Tables
 
@@ -66,7 +67,11 @@ class RiskModels:
     @cached_property
     def rolling(self) -> DataFrame:
         given = self._stored("rolling")
-        return given if given is not None else rolling.rolling_stats(self.returns)
+        if given is not None:
+            return given
+        if "panel" in self._given:
+            return self.panel.select(*rolling.ROLLING_STATS_COLUMNS)
+        return rolling.rolling_stats(self.returns)
 
     @cached_property
     def stg_macro(self) -> DataFrame:
@@ -78,13 +83,40 @@ class RiskModels:
         given = self._stored("regimes")
         return given if given is not None else macro.macro_regimes(self.stg_macro)
 
+    # Per-date side series of the panel.
+    def role_prices(self, role: str) -> DataFrame:
+        """Staged rows of the tickers with one role, curated from their own rows only.
+
+        Filtering the landed rows to the role's tickers before curation
+        keeps these side series from re-shuffling the whole price table.
+        """
+        tickers = F.broadcast(ratios.role_tickers(self.tables.instruments, role))
+        if self._stored("staged") is not None:
+            return self.staged.join(tickers, "ticker", "left_semi")
+        if self._stored("curated") is not None:
+            curated = self.curated.join(tickers, "ticker", "left_semi")
+        else:
+            curated = curate.upsert_prices(self.landed_prices.join(tickers, "ticker", "left_semi"))
+        return prices.stg_prices(curated, self.tables.instruments)
+
+    @cached_property
+    def risk_free(self) -> DataFrame:
+        return ratios.risk_free_rate(self.role_prices(settings.ROLE_RISK_FREE), self.tables.instruments)
+
+    @cached_property
+    def benchmark(self) -> DataFrame:
+        bench = prices.daily_returns(self.role_prices(settings.ROLE_BENCHMARK))
+        return ratios.benchmark_returns(bench, self.tables.instruments)
+
     # Marts.
     @cached_property
     def panel(self) -> DataFrame:
-        return risk_panel(self.staged, self.tables.instruments)
+        return risk_panel(self.staged, self.risk_free, self.benchmark)
 
     @cached_property
     def var_cvar(self) -> DataFrame:
+        if "panel" in self._given:
+            return self.panel.select(*tail.VAR_CVAR_COLUMNS)
         return tail.var_cvar(self.returns)
 
     @cached_property
@@ -107,10 +139,34 @@ class RiskModels:
     def overlay(self) -> DataFrame:
         return overlay_from_panel(self.panel, self.regimes)
 
+    @cached_property
+    def last_date(self) -> DataFrame:
+        """One row: the greatest date with a return, the overlay's last date."""
+        return reports.latest_date(self.returns)
+
     @cached_property
     def summary(self) -> DataFrame:
-        last = reports.latest_date(self.returns)
-        return reports.sector_summary(self.overlay, self.tables.instruments, last_date=last)
+        """The latest-day summary, computed from the look-back slice of the last date only."""
+        if "overlay" in self._given or "panel" in self._given:
+            overlay = self.overlay
+        else:
+            sliced = latest_slice(self.staged, self.last_date)
+            overlay = overlay_from_panel(risk_panel(sliced, self.risk_free, self.benchmark), self.regimes)
+        return reports.sector_summary(overlay, self.tables.instruments, last_date=self.last_date)
+
+    def materialize(self, *names: str) -> RiskModels:
+        """Replace the named models by reliable checkpoints of themselves.
+
+        For jobs that read several marts at once: each checkpointed model is
+        computed once, written to the shared checkpoint folder and read back,
+        which also cuts its lineage so a lost executor recomputes nothing
+        upstream of it.
+        """
+        for name in names:
+            df = getattr(self, name).checkpoint(eager=True)
+            self._given[name] = df
+            self.__dict__[name] = df
+        return self
 
     def marts(self) -> dict[str, DataFrame]:
         """The six published marts, by export name."""

@@ -10,47 +10,47 @@ broadcast into the panel, which keeps its partitioning and order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskline import settings
+from riskline.functions.dates import DAY
 from riskline.operators.drawdown import drawdown_columns
-from riskline.operators.prices import daily_returns
-from riskline.operators.ratios import (
-    attach_by_date,
-    benchmark_returns,
-    beta_columns,
-    ratio_columns,
-    risk_free_rate,
-)
+from riskline.operators.ratios import attach_by_date, beta_columns, ratio_columns
 from riskline.operators.reports import OVERLAY_COLUMNS, regime_by_date
 from riskline.operators.rolling import rolling_stats
 from riskline.operators.tail import value_at_risk_columns
 
 
+TASKS_PER_CORE = 4
+
+
 def pin_partitions(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` into ``spark.sql.shuffle.partitions`` parts.
+    """Hash-partition ``df`` on ``keys`` into a fixed number of parts.
 
     The risk windows are CPU-heavy relative to their shuffle bytes (each row
-    re-reads up to a year of history), so the partition count is fixed from
-    the session's shuffle setting rather than left to adaptive coalescing,
-    which sizes partitions by bytes. Every later per-ticker window reuses
-    this partitioning without another shuffle.
+    re-reads up to a year of history), so the partition count is fixed
+    rather than left to adaptive coalescing, which sizes partitions by
+    bytes and would merge them into a few long tasks. The count is the
+    session's shuffle setting, raised to ``TASKS_PER_CORE`` tasks per core
+    so that uneven numbers of tickers per partition even out. Every later
+    per-ticker window reuses this partitioning without another shuffle.
     """
     spark: SparkSession = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+            TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     return df.repartition(n, *keys)
 
 
-def risk_panel(staged: DataFrame, instruments: DataFrame) -> DataFrame:
+def risk_panel(staged: DataFrame, rf: DataFrame, bench: DataFrame) -> DataFrame:
     """Every return row with drawdown, rolling stats, VaR/CVaR, beta and ratios.
 
-    ``staged`` is the staged price panel with its ``day`` column. Drawdown
+    ``staged`` is the staged price panel with its ``day`` column; ``rf`` and
+    ``bench`` are the per-date risk-free rate and benchmark return. Drawdown
     frames count price rows, so drawdown is computed before rows without a
     return are dropped; the return windows then count return rows. The
     column ``passes_volatility`` marks the rows the ratio table keeps.
     """
-    rf = risk_free_rate(staged, instruments)
-    bench = benchmark_returns(daily_returns(staged), instruments)
     dd = drawdown_columns(staged)
     ret = dd.where(F.col("log_return").isNotNull())
     ret = rolling_stats(ret)
@@ -73,3 +73,26 @@ def overlay_from_panel(panel: DataFrame, regimes: DataFrame) -> DataFrame:
         "drawdown_pct", "days_underwater_1yr",
     )
     return attach_by_date(df, regime_by_date(regimes)).select(*OVERLAY_COLUMNS)
+
+
+def latest_slice(staged: DataFrame, last_date: DataFrame, days: int = settings.TAIL_DAYS,
+                 return_rows: int = settings.RATIO_ROWS, price_rows: int = settings.DRAWDOWN_ROWS) -> DataFrame:
+    """The staged rows that the risk figures of the last date depend on.
+
+    On the last date, VaR, shortfall and beta look back ``days`` calendar
+    days, the ratios ``return_rows`` return rows, and days underwater
+    ``price_rows`` price rows each of which looks back another
+    ``price_rows`` rows for its peak. Keeping only rows inside those reaches
+    lets the latest-day summary run its windows over a bounded slice per
+    ticker instead of its whole history; values on the last date are
+    unchanged. ``last_date`` is a one-row frame with column ``date``.
+    """
+    last = last_date.select(F.unix_date("date")).scalar()
+    back = Window.partitionBy("ticker").orderBy(F.col(DAY).desc())
+    price_rank = F.row_number().over(back)
+    has_return = F.col("log_return").isNotNull().cast("int")
+    return_rank = F.sum(has_return).over(back.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = staged.withColumn("_price_rank", price_rank).withColumn("_return_rank", return_rank)
+    keep = ((F.col("_price_rank") <= 2 * price_rows - 1) | (F.col("_return_rank") <= return_rows)
+            | (F.col(DAY) >= last - days))
+    return ranked.where(keep).drop("_price_rank", "_return_rank")
