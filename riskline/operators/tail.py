@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.functions.stats import interpolated_quantile, tail_mean
+from riskline.functions.stats import bind, interpolated_quantile, tail_mean
 from riskline.functions.windows import trailing_days
 from riskline.operators.prices import with_day
 
@@ -29,17 +29,29 @@ APPROX_VAR_COLUMNS = ("date", "ticker", "approx_var_95", "approx_var_99")
 def value_at_risk_columns(returns: DataFrame, days: int = settings.TAIL_DAYS,
                           tails: tuple[float, float] = (settings.TAIL_95, settings.TAIL_99),
                           shortfall: bool = True) -> DataFrame:
-    """Add ``var_95``, ``var_99`` and, with ``shortfall``, ``cvar_95``, ``cvar_99``."""
+    """Add ``var_95``, ``var_99`` and, with ``shortfall``, ``cvar_95``, ``cvar_99``.
+
+    The window's sorted array is bound once per row and every statistic is
+    read from that binding, so each row sorts its window exactly once no
+    matter how the optimizer later moves filters over these columns.
+    """
     df = with_day(returns)
     window = trailing_days(days, "ticker")
-    df = df.withColumn("_window", F.sort_array(F.collect_list("log_return").over(window)))
+    sorted_window = F.sort_array(F.collect_list("log_return").over(window))
     p95, p99 = tails
-    df = df.withColumn("var_95", F.least(interpolated_quantile(F.col("_window"), p95), F.lit(0.0)))
-    df = df.withColumn("var_99", F.least(interpolated_quantile(F.col("_window"), p99), F.lit(0.0)))
-    if shortfall:
-        df = df.withColumn("cvar_95", tail_mean(F.col("_window"), F.col("var_95")))
-        df = df.withColumn("cvar_99", tail_mean(F.col("_window"), F.col("var_99")))
-    return df.drop("_window")
+
+    def stats(xs):
+        v95 = F.least(interpolated_quantile(xs, p95), F.lit(0.0))
+        v99 = F.least(interpolated_quantile(xs, p99), F.lit(0.0))
+        if not shortfall:
+            return F.struct(v95.alias("var_95"), v99.alias("var_99"))
+        return bind(F.struct(v95.alias("v95"), v99.alias("v99")), lambda v: F.struct(
+            v["v95"].alias("var_95"), v["v99"].alias("var_99"),
+            tail_mean(xs, v["v95"]).alias("cvar_95"), tail_mean(xs, v["v99"]).alias("cvar_99")))
+
+    df = df.withColumn("_tail", bind(sorted_window, stats))
+    names = ["var_95", "var_99"] + (["cvar_95", "cvar_99"] if shortfall else [])
+    return df.select(*[c for c in df.columns if c != "_tail"], *[F.col(f"_tail.{n}").alias(n) for n in names])
 
 
 def var_cvar(returns: DataFrame, days: int = settings.TAIL_DAYS,
