@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from riskline import settings
 from riskline.functions.dates import DAY
 from riskline.operators.drawdown import drawdown_columns
+from riskline.operators.prices import with_day
 from riskline.operators.ratios import attach_by_date, beta_columns, ratio_columns
 from riskline.operators.reports import OVERLAY_COLUMNS, regime_by_date
 from riskline.operators.rolling import rolling_stats
@@ -87,6 +88,7 @@ def latest_slice(staged: DataFrame, last_date: DataFrame, days: int = settings.T
     ticker instead of its whole history; values on the last date are
     unchanged. ``last_date`` is a one-row frame with column ``date``.
     """
+    staged = with_day(staged)
     last = last_date.select(F.unix_date("date")).scalar()
     back = Window.partitionBy("ticker").orderBy(F.col(DAY).desc())
     price_rank = F.row_number().over(back)
