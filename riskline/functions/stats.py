@@ -34,21 +34,13 @@ def interpolated_quantile(sorted_values: Column, p: float) -> Column:
 def tail_mean(values: Column, threshold: Column) -> Column:
     """Mean of the array values at or below ``threshold``; NULL when none.
 
-    The threshold travels in the fold's accumulator, so it is evaluated once
-    per row even when the optimizer substitutes its definition into this
-    expression (as it does when a filter is pushed below the projection).
+    ``threshold`` is evaluated inside the filter's lambda for every element,
+    so pass a cheap expression: a column or a lambda variable from ``bind``,
+    not an expression that itself sorts or scans the array.
     """
-    init = F.struct(threshold.alias("t"), F.lit(0.0).alias("s"), F.lit(0).cast("bigint").alias("n"))
-
-    def step(acc, x):
-        hit = x <= acc["t"]
-        return F.struct(
-            acc["t"].alias("t"),
-            F.when(hit, acc["s"] + x).otherwise(acc["s"]).alias("s"),
-            F.when(hit, acc["n"] + 1).otherwise(acc["n"]).alias("n"),
-        )
-
-    return F.aggregate(values, init, step, lambda acc: F.try_divide(acc["s"], acc["n"].cast("double")))
+    tail = F.filter(values, lambda x: x <= threshold)
+    total = F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x)
+    return F.try_divide(total, F.size(tail).cast("double"))
 
 
 def bind(value: Column, fn) -> Column:

@@ -21,27 +21,43 @@ CURATED_COLUMNS = (
 VALUE_COLUMNS = ("open", "high", "low", "close", "adj_close", "volume")
 
 
-def upsert_prices(landed: DataFrame) -> DataFrame:
-    """One current row per (ticker, date) from landed or stored price rows.
+def collapse_copies(landed: DataFrame) -> DataFrame:
+    """One row per (ticker, date, loaded_at): each field's greatest non-NULL value.
 
-    The newest ``loaded_at`` of each key is found with a window over
-    same-day peers of a ticker, and the values are reduced with a hash
-    aggregate. Both run on the ``ticker`` partitioning, the same one every
-    later per-ticker window needs, so curation and the risk windows share a
-    single shuffle. A ticker's curated rows are bounded by the calendar (one
-    per trading day), which keeps every partition small.
+    Rows landed at the same instant for the same key are reduced with a
+    hash aggregate whose partial step runs before the shuffle, so exact
+    repeats and copies collapse on the map side however many there are of
+    one key. This is the first half of the curation rule.
     """
     rows = landed.where(F.col("date").isNotNull())
-    if DAY not in rows.columns:
-        rows = rows.withColumn(DAY, day_number("date"))
+    return rows.groupBy("ticker", "date", "loaded_at").agg(*[F.max(c).alias(c) for c in VALUE_COLUMNS])
+
+
+def newest_load(loads: DataFrame) -> DataFrame:
+    """Keep each (ticker, date)'s newest load; the second half of the curation rule.
+
+    Runs as a window over same-day peers of a ticker, on the ticker
+    partitioning that every later per-ticker window reuses. After
+    ``collapse_copies`` a key holds one row per distinct load, so a ticker's
+    partition is bounded by its calendar times its few deliveries.
+    """
+    rows = loads if DAY in loads.columns else loads.withColumn(DAY, day_number("date"))
     peers = Window.partitionBy("ticker").orderBy(DAY).rangeBetween(Window.currentRow, Window.currentRow)
-    newest = rows.withColumn("_newest", F.max("loaded_at").over(peers)).where(
-        F.col("loaded_at") == F.col("_newest")
-    )
-    return newest.groupBy("ticker", "date", DAY).agg(
-        *[F.max(c).alias(c) for c in VALUE_COLUMNS],
-        F.max("loaded_at").alias("loaded_at"),
-    ).select(*CURATED_COLUMNS, DAY)
+    newest = rows.withColumn("_newest", F.max("loaded_at").over(peers))
+    return newest.where(F.col("loaded_at") == F.col("_newest")).select(*CURATED_COLUMNS, DAY)
+
+
+def upsert_prices(landed: DataFrame, partition=None) -> DataFrame:
+    """One current row per (ticker, date) from landed or stored price rows.
+
+    ``partition`` optionally re-partitions the collapsed loads by ticker
+    (for example to pin the partition count); by default Spark inserts the
+    ticker shuffle the window needs.
+    """
+    loads = collapse_copies(landed)
+    if partition is not None:
+        loads = partition(loads)
+    return newest_load(loads)
 
 
 def merge_prices(stored: DataFrame, landed: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ class RiskModels:
     def curated(self) -> DataFrame:
         if self._stored("curated") is not None:
             return self._stored("curated")
-        return curate.upsert_prices(pin_partitions(self.landed_prices, "ticker"))
+        return curate.upsert_prices(self.landed_prices, partition=lambda df: pin_partitions(df, "ticker"))
 
     # Staging and intermediate.
     @cached_property
