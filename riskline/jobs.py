@@ -198,6 +198,11 @@ def sector_summary(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root).summary
 
 
+def latest_risk_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's latest risk figures on its own last return date."""
+    return models(spark, root).latest_snapshot
+
+
 # Reports over the marts.
 
 def slice_series(spark: SparkSession, root: str, tickers=None, start=None, end=None) -> DataFrame:

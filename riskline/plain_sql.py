@@ -136,3 +136,8 @@ VAR_SIGN_CHECK = compose(*_PRICES, VAR_CVAR_FROM_RETURNS_SQL, select=(
 BENCHMARK_BETA_CHECK = compose(*_RATIOS, select=(
     "SELECT avg(beta_1yr) AS mean_beta FROM risk_ratios "
     "WHERE ticker IN (SELECT ticker FROM instruments WHERE role = 'benchmark')"))
+LATEST_RISK_SNAPSHOT = compose(*_OVERLAY, select="""
+SELECT o.ticker, o.sector, o.date AS as_of, o.var_95, o.cvar_95, o.sharpe_1yr, o.beta_1yr, o.drawdown_pct,
+       o.regime_label
+FROM macro_overlay o
+WHERE o.date = (SELECT max(r.date) FROM returns r WHERE r.ticker = o.ticker)""")

@@ -154,6 +154,24 @@ class RiskModels:
             overlay = overlay_from_panel(risk_panel(sliced, self.risk_free, self.benchmark), self.regimes)
         return reports.sector_summary(overlay, self.tables.instruments, last_date=self.last_date)
 
+    @cached_property
+    def latest_snapshot(self) -> DataFrame:
+        """Every ticker's most recent risk figures, on its own last return date.
+
+        Unlike the sector summary (one global last date), a ticker whose data
+        stopped early still appears, dated by its last return, which is what
+        stale-ticker monitoring needs. Windows run over each ticker's bounded
+        look-back slice only.
+        """
+        sliced = latest_slice(self.staged, None)
+        overlay = overlay_from_panel(risk_panel(sliced, self.risk_free, self.benchmark), self.regimes)
+        last = self.returns.groupBy("ticker").agg(F.max("date").alias("date"))
+        rows = overlay.join(last, ["ticker", "date"], "left_semi")
+        return rows.select(
+            "ticker", "sector", F.col("date").alias("as_of"), "var_95", "cvar_95", "sharpe_1yr", "beta_1yr",
+            "drawdown_pct", "regime_label",
+        )
+
     def materialize(self, *names: str) -> RiskModels:
         """Replace the named models by reliable checkpoints of themselves.
 

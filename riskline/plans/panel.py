@@ -76,7 +76,7 @@ def overlay_from_panel(panel: DataFrame, regimes: DataFrame) -> DataFrame:
     return attach_by_date(df, regime_by_date(regimes)).select(*OVERLAY_COLUMNS)
 
 
-def latest_slice(staged: DataFrame, last_date: DataFrame, days: int = settings.TAIL_DAYS,
+def latest_slice(staged: DataFrame, last_date: DataFrame | None, days: int = settings.TAIL_DAYS,
                  return_rows: int = settings.RATIO_ROWS, price_rows: int = settings.DRAWDOWN_ROWS) -> DataFrame:
     """The staged rows that the risk figures of the last date depend on.
 
@@ -86,10 +86,16 @@ def latest_slice(staged: DataFrame, last_date: DataFrame, days: int = settings.T
     ``price_rows`` rows for its peak. Keeping only rows inside those reaches
     lets the latest-day summary run its windows over a bounded slice per
     ticker instead of its whole history; values on the last date are
-    unchanged. ``last_date`` is a one-row frame with column ``date``.
+    unchanged. ``last_date`` is a one-row frame with column ``date``; with
+    ``None`` each ticker's own last return date is used instead.
     """
     staged = with_day(staged)
-    last = last_date.select(F.unix_date("date")).scalar()
+    if last_date is None:
+        own_last = F.max(F.when(F.col("log_return").isNotNull(), F.col(DAY))).over(Window.partitionBy("ticker"))
+        staged = staged.withColumn("_last", own_last)
+        last = F.col("_last")
+    else:
+        last = last_date.select(F.unix_date("date")).scalar()
     back = Window.partitionBy("ticker").orderBy(F.col(DAY).desc())
     price_rank = F.row_number().over(back)
     has_return = F.col("log_return").isNotNull().cast("int")
@@ -97,4 +103,4 @@ def latest_slice(staged: DataFrame, last_date: DataFrame, days: int = settings.T
     ranked = staged.withColumn("_price_rank", price_rank).withColumn("_return_rank", return_rank)
     keep = ((F.col("_price_rank") <= 2 * price_rows - 1) | (F.col("_return_rank") <= return_rows)
             | (F.col(DAY) >= last - days))
-    return ranked.where(keep).drop("_price_rank", "_return_rank")
+    return ranked.where(keep).drop("_price_rank", "_return_rank", "_last")

@@ -68,3 +68,39 @@ def test_curated_has_unique_keys_and_newest_values(odd):
     newest = odd.landed_prices.where(F.col("date").isNotNull()).groupBy("ticker", "date").agg(
         F.max("loaded_at").alias("m"))
     assert cur.join(newest, ["ticker", "date"]).where(F.col("loaded_at") != F.col("m")).count() == 0
+
+
+def test_incremental_extension_equals_full_rebuild(odd, scratch):
+    from riskline.plans.incremental import extend_var_cvar, var_cvar_after
+    cut = odd.returns.agg(F.date_sub(F.max("date"), 400).alias("c")).first()["c"]
+    after = var_cvar_after(odd.returns, cut)
+    full = odd.var_cvar.where(F.col("date") > cut)
+    assert after.exceptAll(full).count() == 0 and full.exceptAll(after).count() == 0
+    path = f"{scratch}/mart"
+    odd.var_cvar.where(F.col("date") <= cut).write.parquet(path)
+    appended = extend_var_cvar(odd.returns, path, cut)
+    assert appended.count() == full.count()
+    stored = odd.returns.sparkSession.read.parquet(path)
+    assert stored.exceptAll(odd.var_cvar).count() == 0 and odd.var_cvar.exceptAll(stored).count() == 0
+
+
+def test_select_universe_restarts_returns_at_the_window(odd):
+    from riskline.operators.prices import select_universe
+    first = odd.returns.agg(F.min("date")).first()[0]
+    start = F.date_add(F.lit(first), 30)
+    start_value = odd.returns.select(start.alias("s")).first()["s"]
+    out = select_universe(odd.curated, odd.tables.instruments, ["SXMT", "RFX"], start_value, None)
+    firsts = out.groupBy("ticker").agg(F.min("date").alias("d"))
+    head = out.join(firsts, (out.ticker == firsts.ticker) & (out.date == firsts.d), "left_semi")
+    assert head.where(F.col("log_return").isNotNull()).count() == 0
+    assert {r["ticker"] for r in out.select("ticker").distinct().collect()} <= {"SXMT", "RFX"}
+
+
+def test_latest_snapshot_equals_overlay_on_each_last_date(odd):
+    snap = odd.latest_snapshot
+    last = odd.returns.groupBy("ticker").agg(F.max("date").alias("date"))
+    brute = odd.overlay.join(last, ["ticker", "date"], "left_semi").select(
+        "ticker", "sector", F.col("date").alias("as_of"), "var_95", "cvar_95", "sharpe_1yr", "beta_1yr",
+        "drawdown_pct", "regime_label")
+    assert snap.count() == last.count()
+    assert snap.exceptAll(brute).count() == 0 and brute.exceptAll(snap).count() == 0
