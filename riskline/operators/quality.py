@@ -46,15 +46,15 @@ def latest_date_check(landed: DataFrame) -> DataFrame:
     return landed.agg(F.max("date").alias("max_date"))
 
 
-def _count_against(values: DataFrame, column: str, reference: DataFrame, expected: int | None) -> DataFrame:
+def _count_against(values: DataFrame, column: str, catalog: DataFrame, expected: int | None) -> DataFrame:
     """Distinct non-NULL ``column`` values, compared with an expected count.
 
     Without an explicit ``expected`` the expectation is the row count of
-    ``reference``; both counts come from one aggregate over a tagged union.
+    ``catalog``; both counts come from one aggregate over a tagged union.
     """
     if expected is None:
         tagged = values.select(F.col(column).alias("_v"), F.lit(0).alias("_ref")).unionByName(
-            reference.select(F.lit(None).cast("string").alias("_v"), F.lit(1).alias("_ref"))
+            catalog.select(F.lit(None).cast("string").alias("_v"), F.lit(1).alias("_ref"))
         )
         agg = tagged.agg(
             F.count_distinct("_v").cast("bigint").alias("n"),
@@ -139,7 +139,7 @@ def gate_report(landed: DataFrame, landed_macro: DataFrame, instruments: DataFra
                 macro_series: DataFrame) -> DataFrame:
     """The four raw-data checks as ``check, observed, passed`` rows.
 
-    Prices and their reference count are reduced in one aggregate, macro
+    Prices and their catalog count are reduced in one aggregate, macro
     series and theirs in another; each yields one row.
     """
     return gate_rows(price_check_totals(landed, instruments), macro_check_totals(landed_macro, macro_series))
