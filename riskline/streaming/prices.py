@@ -7,6 +7,8 @@ Streaming file source in arrival order. Each micro-batch is handled in
 1. the batch's landed rows are written to a raw log partition named by the
    batch id (overwriting that partition, so a replayed batch after a
    restart writes the same files again instead of duplicating them);
+   The log is also bucketed by a hash of the ticker, so reading the
+   history of the touched tickers reads only their buckets' files;
 2. the tickers the batch touched are recomputed from the log: their whole
    curated history, and from it the staged returns or the tail-risk
    table, written as a snapshot partition of that batch.
@@ -36,6 +38,8 @@ from riskline.operators.tail import VAR_CVAR_COLUMNS, var_cvar
 from riskline.sources.landing import RAW_PRICE_COLUMNS, land_price_files
 
 BATCH = "batch_id"
+BUCKET = "bucket"
+LOG_BUCKETS = 64
 
 
 def bars_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trigger: int = 8) -> DataFrame:
@@ -84,13 +88,18 @@ class PriceStream:
         df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"{BATCH}={batch_id}"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        landed = land_price_files(batch, self.landings)
-        self._write_partition(landed.select(*RAW_PRICE_COLUMNS), "raw", batch_id)
+        landed = land_price_files(batch, self.landings).select(*RAW_PRICE_COLUMNS)
+        # The log is bucketed by ticker inside each batch partition, so
+        # reading one ticker's history prunes to its bucket's files.
+        bucketed = landed.withColumn(BUCKET, F.pmod(F.xxhash64("ticker"), F.lit(LOG_BUCKETS)))
+        target = os.path.join(self.path("raw"), f"{BATCH}={batch_id}")
+        bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
         if not self.derive:
             return
-        touched = self.spark.read.parquet(os.path.join(self.path("raw"), f"{BATCH}={batch_id}")).select(
-            "ticker").distinct()
-        history = self.raw_log().join(F.broadcast(touched), "ticker", "left_semi")
+        written = self.spark.read.parquet(target)
+        touched = written.select("ticker").distinct()
+        buckets = [r[BUCKET] for r in written.select(BUCKET).distinct().collect()]
+        history = self.raw_log().where(F.col(BUCKET).isin(buckets)).join(F.broadcast(touched), "ticker", "left_semi")
         curated = upsert_prices(history.select(*RAW_PRICE_COLUMNS))
         for name, fn in self.derive.items():
             self._write_partition(fn(curated), name, batch_id)
