@@ -181,6 +181,11 @@ def pair_correlation_series(spark: SparkSession, root: str, etf_1: str | None =
     return correlation.pair_correlation_series(m.returns, m.tables.instruments, etf_1, etf_2, start, end)
 
 
+def correlation_spikes(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+    """Days where a sector pair's rolling correlation jumps by at least ``threshold``."""
+    return correlation.correlation_spikes(models(spark, root).correlation, threshold)
+
+
 def mean_correlation_by_date(spark: SparkSession, root: str) -> DataFrame:
     return correlation.mean_correlation_by_date(models(spark, root).correlation)
 

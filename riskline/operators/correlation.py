@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskline import settings
 from riskline.functions.stats import sample_correlation
-from riskline.functions.windows import trailing_days
+from riskline.functions.windows import by_key, trailing_days
 from riskline.operators.prices import with_day
 
 PAIR_PANEL_COLUMNS = ("date", "etf_1", "etf_2", "ret_1", "ret_2")
@@ -108,6 +108,24 @@ def mean_correlation_by_date(corr: DataFrame) -> DataFrame:
     )
 
 
+SPIKE_COLUMNS = ("date", "etf_1", "etf_2", "correlation_63d", "previous_correlation", "change")
+
+
+def correlation_spikes(corr: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Days where an unordered sector pair's correlation moves by at least ``threshold``.
+
+    Each pair is taken once (``etf_1 < etf_2``; the matrix is symmetric and
+    the diagonal is constant). The change is measured against the pair's
+    previous correlation row; a pair's first row has no change. The lag
+    runs on the pair partitioning, whose rows are bounded by the calendar.
+    """
+    df = with_day(corr.where(F.col("etf_1") < F.col("etf_2")))
+    prev = F.lag("correlation_63d").over(by_key("etf_1", "etf_2"))
+    out = df.withColumn("previous_correlation", prev).withColumn(
+        "change", F.col("correlation_63d") - F.col("previous_correlation"))
+    return out.where(F.abs(F.col("change")) >= threshold).select(*SPIKE_COLUMNS)
+
+
 def episode_dates(episodes: DataFrame) -> DataFrame:
     """One row per (episode, date) inside each closed episode range."""
     return episodes.select(
@@ -157,3 +175,11 @@ corr_groups AS (
 sector_correlation AS (
   SELECT date, etf_1, etf_2, c AS correlation_63d FROM corr_groups WHERE c IS NOT NULL AND NOT isnan(c)
 )"""
+
+CORRELATION_SPIKES_SQL = """
+correlation_spikes AS (
+  SELECT date, etf_1, etf_2, correlation_63d, previous_correlation, correlation_63d - previous_correlation AS change
+  FROM (SELECT *, lag(correlation_63d) OVER (PARTITION BY etf_1, etf_2 ORDER BY date) AS previous_correlation
+        FROM sector_correlation WHERE etf_1 < etf_2)
+  WHERE abs(correlation_63d - previous_correlation) >= 0.3
+)"""

@@ -11,7 +11,7 @@ rewrite as well as the arithmetic.
 
 from __future__ import annotations
 
-from riskline.operators.correlation import SECTOR_CORRELATION_SQL, SECTOR_PAIRS_SQL
+from riskline.operators.correlation import CORRELATION_SPIKES_SQL, SECTOR_CORRELATION_SQL, SECTOR_PAIRS_SQL
 from riskline.operators.curate import CURATED_PRICES_SQL
 from riskline.operators.drawdown import DRAWDOWN_SQL, WORST_DRAWDOWN_SQL
 from riskline.operators.macro import MACRO_REGIMES_FILLED_SQL, MACRO_REGIMES_SQL, STG_MACRO_SQL
@@ -141,3 +141,4 @@ SELECT o.ticker, o.sector, o.date AS as_of, o.var_95, o.cvar_95, o.sharpe_1yr, o
        o.regime_label
 FROM macro_overlay o
 WHERE o.date = (SELECT max(r.date) FROM returns r WHERE r.ticker = o.ticker)""")
+CORRELATION_SPIKES = compose(*_CORRELATION, CORRELATION_SPIKES_SQL, select="SELECT * FROM correlation_spikes")
