@@ -138,3 +138,13 @@ def test_cpi_yoy_is_null_with_daily_rates_and_monthly_cpi(spark):
             rows.append((d, 100.0 + i, "CPIAUCSL", "c"))
     r = macro_regimes(_macro(spark, rows))
     assert r.where(F.col("cpi_yoy").isNotNull()).count() == 0
+
+
+def test_correlation_spikes_take_each_pair_once(spark):
+    from riskline.operators.correlation import correlation_spikes
+    rows = [(day(0), "A", "B", 0.1), (day(1), "A", "B", 0.5), (day(2), "A", "B", 0.45),
+            (day(0), "B", "A", 0.1), (day(1), "B", "A", 0.5), (day(1), "A", "A", 1.0)]
+    corr = spark.createDataFrame(rows, "date date, etf_1 string, etf_2 string, correlation_63d double")
+    got = correlation_spikes(corr, threshold=0.3).collect()
+    assert [(r["date"], r["etf_1"], r["etf_2"]) for r in got] == [(day(1), "A", "B")]
+    assert got[0]["change"] == pytest.approx(0.4)
