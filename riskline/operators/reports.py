@@ -127,6 +127,17 @@ def slice_series(df: DataFrame, tickers: Sequence[str] | DataFrame, start=None,
     return out.select(*df.columns)
 
 
+def order_by_date(df: DataFrame, keys: Sequence[str] = (), within_partitions: bool = False) -> DataFrame:
+    """Ascending date order, globally or within each key (for output only).
+
+    A global order is a range-partitioned sort; ``within_partitions`` sorts
+    each partition instead (no shuffle), which is enough when the frame is
+    already partitioned by the keys, as the per-ticker tables are.
+    """
+    cols = [*keys, "date"]
+    return df.sortWithinPartitions(*cols) if within_partitions else df.orderBy(*cols)
+
+
 MACRO_OVERLAY_SQL = """
 macro_overlay AS (
   SELECT r.date, r.ticker, r.sector, v.var_95, v.var_99, v.cvar_95, k.sharpe_1yr, k.sortino_1yr,

@@ -148,3 +148,11 @@ def test_correlation_spikes_take_each_pair_once(spark):
     got = correlation_spikes(corr, threshold=0.3).collect()
     assert [(r["date"], r["etf_1"], r["etf_2"]) for r in got] == [(day(1), "A", "B")]
     assert got[0]["change"] == pytest.approx(0.4)
+
+
+def test_order_by_date(spark):
+    from riskline.operators.reports import order_by_date
+    df = spark.createDataFrame([("B", day(1)), ("A", day(2)), ("A", day(0))], "ticker string, date date")
+    assert [r["date"] for r in order_by_date(df).collect()] == [day(0), day(1), day(2)]
+    assert [(r["ticker"], r["date"]) for r in order_by_date(df.coalesce(1), ["ticker"], True).collect()] == [
+        ("A", day(0)), ("A", day(2)), ("B", day(1))]
