@@ -72,3 +72,26 @@ def test_series_files_and_export_round_trip(spark, scratch):
     assert back.collect() == mart.collect()
     prof = files.export_profile(spark, f"{scratch}/exp", ["mart_var_cvar", "mart_missing", "mart_var_cvar"])
     assert [(r["table"], r["rows"], r["columns"]) for r in prof.collect()] == [("mart_var_cvar", 1, 6)]
+
+
+def test_landing_reconciliation_counts_failed_files_as_zero(spark):
+    from riskline.sources.landing import landing_reconciliation
+    landings = spark.createDataFrame([
+        ("f1", "prices", "loaded", 2), ("f2", "prices", "failed", 0), ("f3", "prices", "loaded", None),
+        ("m1", "macro", "loaded", 5),
+    ], "file_name string, kind string, status string, rows_declared bigint")
+    bars = spark.createDataFrame([("f1",), ("f1",), ("f3",)], "source_file string")
+    got = {r["file_name"]: (r["declared"], r["landed"], r["matches"])
+           for r in landing_reconciliation(landings, bars).collect()}
+    assert got == {"f1": (2, 2, True), "f2": (0, 0, True), "f3": (None, 1, None)}
+
+
+def test_read_macro_files(spark, scratch):
+    # An invented macro series file with one missing value.
+    _write_text(f"{scratch}/m/DFF.csv", "date,value,series_id,series_name\n"
+                "2024-01-02,5.33,DFF,Federal Funds Rate\n2024-01-03,,DFF,Federal Funds Rate\n")
+    landings = spark.createDataFrame([("m/DFF.csv", "macro", "DFF", "date,value,series_id,series_name", "loaded")],
+                                     "file_name string, kind string, symbol string, header string, status string")
+    df = files.read_price_files(spark, landings, scratch, kind="macro")
+    rows = sorted((r["date"], r["value"], r["series_id"]) for r in df.collect())
+    assert rows == [("2024-01-02", 5.33, "DFF"), ("2024-01-03", None, "DFF")]
