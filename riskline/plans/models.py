@@ -21,6 +21,9 @@ from riskline.sources import landing
 from riskline.sources.tables import Tables
 
 
+PANEL_HELPER_COLUMNS = ("close", "volume", "rolling_peak", "rf_annual", "bench_return")
+
+
 class RiskModels:
     """Lazy staging, intermediate and mart tables over one set of inputs."""
 
@@ -181,7 +184,11 @@ class RiskModels:
         upstream of it.
         """
         for name in names:
-            df = getattr(self, name).checkpoint(eager=True)
+            df = getattr(self, name)
+            if name == "panel":
+                # Helper columns no mart reads are not worth writing.
+                df = df.drop(*PANEL_HELPER_COLUMNS)
+            df = df.checkpoint(eager=True)
             self._given[name] = df
             self.__dict__[name] = df
         return self
