@@ -103,7 +103,7 @@ def pieces(words: Sequence[str]) -> tuple[list[str], list[str], np.ndarray, np.n
     """
     flat, counts = [], np.ones(len(words), np.int64)
     for i, word in enumerate(words):
-        if not word.isalpha() and (m := LETTERS_THEN_MARKS.fullmatch(word)) and m[1].isalpha():
+        if not word.isalpha() and (m := LETTERS_THEN_MARKS.fullmatch(word)) and m[1].lower().isalpha():
             flat += m.groups()
             counts[i] = 2
         else:
