@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import lru_cache
 from itertools import islice
 from zlib import crc32
 
@@ -38,6 +40,21 @@ def switch_of(transitions: np.ndarray) -> np.ndarray:
     return np.exp(transitions - transitions.max())
 
 
+class WordScores:
+    """Emission scores of the words that a worker has met."""
+
+    def __init__(self, languages: int):
+        self.index: defaultdict[str, int] = defaultdict()
+        self.index.default_factory = self.index.__len__
+        self.emissions = np.zeros((0, languages), np.float32)
+
+
+@lru_cache(maxsize=1)
+def word_scores(model: str, languages: int) -> WordScores:
+    """The memory for one model; a worker that turns to another model drops the former one's."""
+    return WordScores(languages)
+
+
 class Tagger:
     """The field's weights: one per feature and language, and one per pair of neighbouring languages."""
 
@@ -45,16 +62,15 @@ class Tagger:
         self.languages = languages
         self.weights = np.zeros((1 << BITS, len(languages)), np.float32)
         self.transitions = np.zeros((len(languages), len(languages)), np.float32)
-        self.memory: defaultdict[str, int] = defaultdict()
-        self.memory.default_factory = self.memory.__len__
-        self.emissions = np.zeros((0, len(languages)), np.float32)
+        self.key = uuid.uuid4().hex
 
     def __getstate__(self) -> dict:
         used = np.flatnonzero(self.weights.any(axis=1))
-        return {"languages": self.languages, "used": used, "weights": self.weights[used], "transitions": self.transitions}
+        return {"languages": self.languages, "key": self.key, "used": used, "weights": self.weights[used], "transitions": self.transitions}
 
     def __setstate__(self, state: dict) -> None:
         self.__init__(state["languages"])
+        self.key = state["key"]
         self.weights[state["used"]], self.transitions = state["weights"], state["transitions"]
 
     def emit(self, features: np.ndarray, own: np.ndarray, words: int) -> np.ndarray:
@@ -63,18 +79,19 @@ class Tagger:
 
     def look_up(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Emission scores of all words in a row, and the number of words of each text."""
-        if len(self.memory) > 1_000_000:
-            self.memory.clear()
-            self.emissions = self.emissions[:0]
-        known, words, counts = len(self.memory), [], np.zeros(len(texts), np.int64)
+        memory = word_scores(self.key, len(self.languages))
+        if len(memory.index) > 500_000:
+            word_scores.cache_clear()
+            memory = word_scores(self.key, len(self.languages))
+        known, words, counts = len(memory.index), [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             own = LETTERS.findall(text.lower())
             counts[i] = len(own)
             words += own
-        at = np.fromiter(map(self.memory.__getitem__, words), np.int64, len(words))
-        if new := list(islice(reversed(self.memory), len(self.memory) - known))[::-1]:
-            self.emissions = np.concatenate([self.emissions, self.emit(*flat_features(new), len(new))])
-        return self.emissions[at], counts
+        at = np.fromiter(map(memory.index.__getitem__, words), np.int64, len(words))
+        if new := list(islice(reversed(memory.index), len(memory.index) - known))[::-1]:
+            memory.emissions = np.concatenate([memory.emissions, self.emit(*flat_features(new), len(new))])
+        return memory.emissions[at], counts
 
     def messages(self, emissions: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word and language: the evidence of the word itself, up to it, and after it.
@@ -176,4 +193,4 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, sample: int
                 [list(zip(names, s, strict=True)) if n else [] for s, n in zip(shares.tolist(), counts, strict=True)]]
 
     return map_texts(docs, [id_column], text_column, "lang_pred string, score double, shares map<string,double>",
-                     label, max_chars=8_000_000)
+                     label, max_chars=5_000_000)
