@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from riskline.llm.common import map_texts, text_slices
+from riskline.llm.token_counts import counter
 from riskline.llm.tokens import default_tokenizer, encoder
 
 
@@ -78,7 +79,7 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, tokenizer: str | No
     be a stored table, so that both passes see the same partitions.
     """
     spark, path = docs.sparkSession, tokenizer or default_tokenizer()
-    counted = map_texts(docs, [], text_column, "n long", lambda texts: [encoder(path).count(texts) + 1])
+    counted = map_texts(docs, [], text_column, "n long", lambda texts: [counter(path).count(texts) + 1])
     sizes = {r.part: -(-r.n // length) for r in
              counted.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("n").alias("n")).collect()}
     total = sum(sizes.values())
