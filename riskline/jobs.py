@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.operators import correlation, drawdown, macro, prices, quality, reports, rolling, tail
+from riskline.operators import correlation, curate, drawdown, macro, prices, quality, reports, rolling, tail
 from riskline.operators.curate import CURATED_COLUMNS
 from riskline.plans.models import RiskModels
 from riskline.session import scratch_path
@@ -76,8 +76,8 @@ def price_key_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, root: str, enforce: bool = True) -> DataFrame:
-    """The four-row gate report; with ``enforce`` a failing check raises after reporting."""
-    return models(spark, root).gate(enforce=enforce)
+    """The four-row gate report; with ``enforce`` a failing check raises after the report is written."""
+    return models(spark, root).gate(enforce=enforce, report_path=scratch_path(spark, "quality-gate"))
 
 
 def quality_gate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,8 @@ def daily_returns(spark: SparkSession, root: str) -> DataFrame:
 def select_universe(spark: SparkSession, root: str, tickers=None, start="2020-01-01",
                     end="2025-12-31") -> DataFrame:
     m = models(spark, root)
-    out = prices.select_universe(m.curated, m.tables.instruments, tickers, start, end)
+    rows = prices.universe_rows(m.landed_prices, m.tables.instruments, tickers, start, end)
+    out = prices.stg_prices(curate.upsert_prices(rows), m.tables.instruments)
     return out.select(*prices.STG_PRICES_COLUMNS)
 
 
@@ -147,9 +148,8 @@ def risk_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 def rolling_beta(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    from riskline.operators.ratios import benchmark_returns
     from riskline.operators.ratios import rolling_beta as beta
-    return beta(m.returns, benchmark_returns(m.returns, m.tables.instruments))
+    return beta(m.returns, m.benchmark)
 
 
 def drawdown_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +167,7 @@ def sector_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def pair_return_panel(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return correlation.pair_return_panel(m.returns, m.tables.instruments)
+    return correlation.pair_return_panel(m.sector_returns, m.tables.instruments)
 
 
 def pair_correlation_series(spark: SparkSession, root: str, etf_1: str | None = None,
@@ -178,7 +178,7 @@ def pair_correlation_series(spark: SparkSession, root: str, etf_1: str | None =
         funds = [r["ticker"] for r in m.tables.instruments.where(F.col("role") == settings.ROLE_SECTOR)
                  .select("ticker").orderBy("ticker").limit(2).collect()]
         etf_1, etf_2 = funds[0], funds[-1]
-    return correlation.pair_correlation_series(m.returns, m.tables.instruments, etf_1, etf_2, start, end)
+    return correlation.pair_correlation_series(m.sector_returns, m.tables.instruments, etf_1, etf_2, start, end)
 
 
 def correlation_spikes(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
@@ -215,7 +215,9 @@ def slice_series(spark: SparkSession, root: str, tickers=None, start=None, end=N
     m = models(spark, root)
     if tickers is None:
         tickers = m.tables.instruments.where(F.col("role") == settings.ROLE_BENCHMARK).select("ticker")
-    return reports.slice_series(m.var_cvar, tickers, start, end)
+    if not isinstance(tickers, DataFrame):
+        tickers = spark.createDataFrame([(t,) for t in tickers], "ticker string")
+    return reports.slice_series(m.only(tickers).var_cvar, tickers, start, end)
 
 
 def regime_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -276,7 +278,8 @@ def var_sign_check(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_beta_check(spark: SparkSession, root: str) -> DataFrame:
     m = models(spark, root)
-    return quality.benchmark_beta_check(m.risk_ratios, m.tables.instruments)
+    benchmark = m.tables.instruments.where(F.col("role") == settings.ROLE_BENCHMARK)
+    return quality.benchmark_beta_check(m.only(benchmark).risk_ratios, m.tables.instruments)
 
 
 def mart_tests(spark: SparkSession, root: str) -> DataFrame:

@@ -127,10 +127,12 @@ def correlation_spikes(corr: DataFrame, threshold: float = 0.3) -> DataFrame:
 
 
 def episode_dates(episodes: DataFrame) -> DataFrame:
-    """One row per (episode, date) inside each closed episode range."""
-    return episodes.select(
-        "episode", F.explode(F.sequence(F.col("start_date"), F.col("end_date"))).alias("date")
-    )
+    """One row per (episode, date) inside each closed episode range.
+
+    A range that ends before it starts holds no day; its episode keeps one row without a date.
+    """
+    days = F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", "end_date"))
+    return episodes.select("episode", F.explode_outer(days).alias("date"))
 
 
 def period_correlation(corr: DataFrame, episodes: DataFrame) -> DataFrame:

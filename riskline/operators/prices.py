@@ -67,18 +67,17 @@ def default_universe(instruments: DataFrame) -> DataFrame:
     return instruments.where(F.col("role") != settings.ROLE_EQUITY).select("ticker")
 
 
-def select_universe(curated: DataFrame, instruments: DataFrame,
-                    tickers: Sequence[str] | DataFrame | None = None,
-                    start: date | str = "2020-01-01",
-                    end: date | str | None = "2025-12-31") -> DataFrame:
-    """Stage a symbol list and date range as if only that slice had landed.
+def universe_rows(prices: DataFrame, instruments: DataFrame,
+                  tickers: Sequence[str] | DataFrame | None = None,
+                  start: date | str = "2020-01-01",
+                  end: date | str | None = "2025-12-31") -> DataFrame:
+    """Price rows of a symbol list from ``start`` up to, not including, ``end``.
 
     ``tickers`` is a list of symbols, a one-column DataFrame of them, or
-    ``None`` for the non-equity universe. The date filter is applied before
-    the return window, so each ticker's first kept row has no return. The
-    bounds reach the Parquet scan as pushed filters.
+    ``None`` for the non-equity universe. Curation works within a ticker and
+    date, so landed rows can be filtered before it with the same result.
     """
-    rows = curated.where(F.col("date") >= F.lit(start).cast("date"))
+    rows = prices.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
         rows = rows.where(F.col("date") < F.lit(end).cast("date"))
     if tickers is None:
@@ -87,7 +86,19 @@ def select_universe(curated: DataFrame, instruments: DataFrame,
         rows = rows.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     else:
         rows = rows.where(F.col("ticker").isin(list(tickers)))
-    return stg_prices(rows, instruments)
+    return rows
+
+
+def select_universe(curated: DataFrame, instruments: DataFrame,
+                    tickers: Sequence[str] | DataFrame | None = None,
+                    start: date | str = "2020-01-01",
+                    end: date | str | None = "2025-12-31") -> DataFrame:
+    """Stage a symbol list and date range as if only that slice had landed.
+
+    The date filter is applied before the return window, so each ticker's
+    first kept row has no return.
+    """
+    return stg_prices(universe_rows(curated, instruments, tickers, start, end), instruments)
 
 
 STAGED_PRICES_SQL = """

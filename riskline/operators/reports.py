@@ -117,7 +117,7 @@ def date_coverage(marts: Mapping[str, DataFrame]) -> DataFrame:
 def slice_series(df: DataFrame, tickers: Sequence[str] | DataFrame, start=None, end=None) -> DataFrame:
     """Rows of the given symbols inside a closed date range."""
     if isinstance(tickers, DataFrame):
-        out = df.join(F.broadcast(tickers.select("ticker").distinct()), "ticker", "left_semi")
+        out = df.join(tickers.select("ticker").distinct(), "ticker", "left_semi")
     else:
         out = df.where(F.col("ticker").isin(list(tickers)))
     if start is not None:

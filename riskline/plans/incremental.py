@@ -30,12 +30,15 @@ def var_cvar_after(returns: DataFrame, cutoff: dt.date | str, days: int = settin
 
 def extend_var_cvar(returns: DataFrame, mart_path: str, cutoff: dt.date | str,
                     days: int = settings.TAIL_DAYS) -> DataFrame:
-    """Append the rows after ``cutoff`` to the mart stored at ``mart_path``.
+    """Append the rows after ``cutoff`` that the mart at ``mart_path`` lacks.
 
-    Stored rows on or before the cutoff are left untouched. Returns the
-    appended rows, read back from the mart.
+    Only days after the mart's last one are added, so a second run with the
+    same returns adds nothing. Returns the mart's rows after the cutoff.
     """
-    new_rows = var_cvar_after(returns, cutoff, days)
-    new_rows.write.mode("append").parquet(mart_path)
-    stored = returns.sparkSession.read.parquet(mart_path)
+    spark = returns.sparkSession
+    last = spark.read.parquet(mart_path).agg(F.max("date")).first()[0]
+    after = F.greatest(F.lit(cutoff).cast("date"), F.lit(last).cast("date"))
+    start = spark.range(1).select(after).first()[0]
+    var_cvar_after(returns, start, days).write.mode("append").parquet(mart_path)
+    stored = spark.read.parquet(mart_path)
     return stored.where(F.col("date") > F.lit(cutoff).cast("date")).select(*VAR_CVAR_COLUMNS)

@@ -102,6 +102,25 @@ class RiskModels:
             curated = curate.upsert_prices(self.landed_prices.join(tickers, "ticker", "left_semi"))
         return prices.stg_prices(curated, self.tables.instruments)
 
+    def only(self, tickers: DataFrame) -> RiskModels:
+        """The same models over the rows of some tickers, filtered before curation.
+
+        The market-wide side series stay those of all tickers.
+        """
+        given = {**self._given, "landed_macro": self.landed_macro}
+        for name in ("panel", "rolling", "returns", "staged", "curated", "landed_prices"):
+            if name in given or name == "landed_prices":
+                given[name] = getattr(self, name).join(tickers.select("ticker").distinct(), "ticker", "left_semi")
+        part = RiskModels(self.tables, given)
+        part.risk_free, part.benchmark = self.risk_free, self.benchmark
+        return part
+
+    @cached_property
+    def sector_returns(self) -> DataFrame:
+        """Returns of the sector funds, curated from their own rows only."""
+        given = self._stored("returns")
+        return given if given is not None else prices.daily_returns(self.role_prices(settings.ROLE_SECTOR))
+
     @cached_property
     def risk_free(self) -> DataFrame:
         return ratios.risk_free_rate(self.role_prices(settings.ROLE_RISK_FREE), self.tables.instruments)
@@ -136,7 +155,7 @@ class RiskModels:
 
     @cached_property
     def correlation(self) -> DataFrame:
-        return correlation.sector_correlation(self.returns, self.tables.instruments)
+        return correlation.sector_correlation(self.sector_returns, self.tables.instruments)
 
     @cached_property
     def overlay(self) -> DataFrame:

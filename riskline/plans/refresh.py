@@ -1,9 +1,10 @@
 """The scheduled daily refresh: land, gate, build, test and export.
 
 Each step writes its tables in full under a warehouse folder and then
-records a completion marker. A rerun with ``resume=True`` skips every step
-whose marker exists, so an interrupted refresh finishes with the same
-tables as an uninterrupted one without redoing finished work. Each step
+records a completion marker that belongs to its run. A rerun with
+``resume=True`` goes on with the last run if that was interrupted and its
+inputs are still the same: it skips the steps that run finished. Otherwise it
+is a new run, gate included. Each step
 reads its inputs back from the stored tables of earlier steps, which cuts
 the lineage at every layer: a lost executor only recomputes the current
 step.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +64,33 @@ class DailyRefresh:
         return os.path.join(self.warehouse, name)
 
     def marker(self, step: str) -> str:
-        return os.path.join(self.warehouse, "_steps", step)
+        return os.path.join(self.warehouse, "_steps", self.run_id, step)
+
+    def inputs(self) -> str:
+        """A digest of what has landed, by which a changed input is noticed."""
+        files = self.tables.landings.agg(F.sum(F.xxhash64("file_name", "status", "landed_at").cast("decimal(38,0)")))
+        rows = self.tables.macro_obs.agg(F.count("*"), F.max("loaded_at"))
+        return str([*files.first(), *rows.first(), self.tables.bars.count()])
+
+    def open_run(self, resume: bool) -> None:
+        """Take up the last run, or start a new one and record it."""
+        log_path, inputs = os.path.join(self.warehouse, "_runs"), self.inputs()
+        if resume and path_exists(self.spark, log_path):
+            last = self.spark.read.schema("run string, started timestamp, inputs string").json(log_path).orderBy(
+                F.desc("started")).first()
+            self.run_id = last["run"]
+            if last["inputs"] == inputs and not self.done(STEPS[-1]):
+                return
+        self.run_id = uuid.uuid4().hex
+        self.spark.createDataFrame([(self.run_id, inputs)], "run string, inputs string").withColumn(
+            "started", F.current_timestamp()).write.mode("append").json(log_path)
+
+    def curated_versions(self) -> list[str]:
+        """Complete versions of the curated table, oldest first."""
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            os.path.join(self.table("curated_prices"), "version-*", "_SUCCESS"))
+        found = hadoop.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+        return sorted(str(f.getPath().getParent().toString()) for f in found or [])
 
     def done(self, step: str) -> bool:
         return path_exists(self.spark, self.marker(step))
@@ -74,6 +102,8 @@ class DailyRefresh:
         df.write.mode("overwrite").parquet(self.table(name))
 
     def read(self, name: str) -> DataFrame:
+        if name == "curated_prices":
+            return self.spark.read.parquet(self.curated_versions()[-1])
         return self.spark.read.parquet(self.table(name))
 
     def stored_models(self) -> RiskModels:
@@ -82,7 +112,7 @@ class DailyRefresh:
                             ("curated", "curated_prices"), ("staged", "stg_prices"),
                             ("stg_macro", "stg_macro"), ("returns", "daily_returns"),
                             ("rolling", "rolling_stats"), ("regimes", "macro_regimes")):
-            if path_exists(self.spark, self.table(name)):
+            if self.curated_versions() if name == "curated_prices" else path_exists(self.spark, self.table(name)):
                 given[model] = self.read(name)
         return RiskModels(self.tables, given)
 
@@ -112,14 +142,14 @@ class DailyRefresh:
 
     def upsert(self) -> None:
         landed = self.read("raw_prices")
-        if path_exists(self.spark, self.table("curated_prices")):
+        versions = self.curated_versions()
+        if versions:
             merged = curate.merge_prices(self.read("curated_prices"), landed)
         else:
             merged = curate.upsert_prices(landed)
-        # The merge reads the table it replaces; a reliable checkpoint in the
-        # shared checkpoint folder materialises it first.
-        merged = merged.select(*CURATED_COLUMNS).checkpoint()
-        self.write(merged, "curated_prices")
+        # Each merge is a new version that counts once it is complete, so a crash
+        # while writing leaves the earlier landings readable.
+        self.write(merged.select(*CURATED_COLUMNS), f"curated_prices/version-{len(versions):08d}")
 
     def staging(self) -> None:
         m = self.stored_models()
@@ -168,6 +198,7 @@ class DailyRefresh:
         gate report, nothing after the gate is written, and the result has
         no rows.
         """
+        self.open_run(resume)
         steps: dict[str, Callable[[], None]] = {s: getattr(self, s) for s in STEPS}
         for step in STEPS:
             if resume and self.done(step):

@@ -28,7 +28,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,12 +48,6 @@ def bars_stream(spark: SparkSession, source_dir: str, schema, max_files_per_trig
             .option("latestFirst", False).parquet(source_dir))
 
 
-def latest_snapshot(snapshots: DataFrame, key: str = "ticker") -> DataFrame:
-    """For each key, the rows of the latest batch that wrote it."""
-    newest = F.max(BATCH).over(Window.partitionBy(key))
-    return snapshots.withColumn("_newest", newest).where(F.col(BATCH) == F.col("_newest")).drop("_newest", BATCH)
-
-
 class PriceStream:
     """A price stream merged into a curated log, with derived snapshot tables.
 
@@ -69,7 +63,7 @@ class PriceStream:
         self.store = store
         self.landings = landings
         self.instruments = instruments
-        self.derive = derive or {}
+        self.derive = {"curated": lambda curated: curated.select(*CURATED_COLUMNS), **(derive or {})}
 
     def path(self, name: str) -> str:
         return os.path.join(self.store, name)
@@ -79,27 +73,35 @@ class PriceStream:
 
     def curated(self) -> DataFrame:
         """The current curated price table: one row per (ticker, date)."""
-        return upsert_prices(self.raw_log().select(*RAW_PRICE_COLUMNS)).select(*CURATED_COLUMNS)
+        return self.table("curated")
 
     def table(self, name: str) -> DataFrame:
-        return latest_snapshot(self.spark.read.parquet(self.path(name)))
+        """The current rows of a derived table.
+
+        A ticker whose last rows a correction removed has no rows in its latest
+        snapshot, so the latest batch is taken from the list of touched tickers.
+        """
+        touched = self.spark.read.parquet(self.path("touched")).groupBy("ticker").agg(F.max(BATCH).alias(BATCH))
+        rows = self.spark.read.parquet(self.path(name))
+        return rows.join(touched, ["ticker", BATCH], "left_semi").select(*[c for c in rows.columns if c != BATCH])
 
     def _write_partition(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path(name), f"{BATCH}={batch_id}"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         landed = land_price_files(batch, self.landings).select(*RAW_PRICE_COLUMNS)
+        if landed.isEmpty():
+            return
         # The log is bucketed by ticker inside each batch partition, so
         # reading one ticker's history prunes to its bucket's files.
         bucketed = landed.withColumn(BUCKET, F.pmod(F.xxhash64("ticker"), F.lit(LOG_BUCKETS)))
         target = os.path.join(self.path("raw"), f"{BATCH}={batch_id}")
         bucketed.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        if not self.derive:
-            return
         written = self.spark.read.parquet(target)
         touched = written.select("ticker").distinct()
+        self._write_partition(touched, "touched", batch_id)
         buckets = [r[BUCKET] for r in written.select(BUCKET).distinct().collect()]
-        history = self.raw_log().where(F.col(BUCKET).isin(buckets)).join(F.broadcast(touched), "ticker", "left_semi")
+        history = self.raw_log().where(F.col(BUCKET).isin(buckets)).join(touched, "ticker", "left_semi")
         curated = upsert_prices(history.select(*RAW_PRICE_COLUMNS))
         for name, fn in self.derive.items():
             self._write_partition(fn(curated), name, batch_id)

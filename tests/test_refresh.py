@@ -29,3 +29,11 @@ def test_interrupted_refresh_resumes_to_the_same_tables(spark, data_root, scratc
     stored = spark.read.parquet(f"{wh}/mart_var_cvar")
     direct = marts["mart_var_cvar"]
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+
+
+def test_resuming_after_a_failed_gate_runs_the_gate_again(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    wh, exp = f"{scratch}/wh", f"{scratch}/exp"
+    assert DailyRefresh(spark, root, wh, exp, enforce=False).run().count() == 6
+    assert DailyRefresh(spark, root, wh, exp, enforce=True).run().count() == 0
+    assert DailyRefresh(spark, root, wh, exp, enforce=True).run(resume=True).count() == 0
