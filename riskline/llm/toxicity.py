@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import ROW, bounded_sample, map_texts, number_rows, text_slices
+from riskline.llm.common import ROW, bounded_sample, map_texts, number_rows, stored, text_slices
 
 BITS = 20
 
@@ -70,14 +70,28 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int
     return weights[:-1], float(weights[-1])
 
 
-def train(docs: DataFrame, label: str, text_column: str, lengths: Sequence[int], features: int,
-          sample: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The chosen n-grams, their weights and the intercept.
+def training_texts(docs: DataFrame, labels: DataFrame, learn: Column | None, label: str, sample: int,
+                   id_column: str, text_column: str) -> DataFrame:
+    """The texts ``t`` and labels ``y`` to learn from: all labelled documents, or about ``sample`` of them.
 
-    Counts the documents of each label that contain each n-gram, over all labelled
-    documents; keeps the ``features`` n-grams whose shares differ most for their
-    spread; scales each by its naive Bayes log-count ratio; and fits the weights on
-    at most about ``sample`` labelled documents.
+    Ids are matched without their texts. Only the picked rows' numbers, which
+    ``sample`` bounds, are then sent to the texts, so that no text is shuffled.
+    """
+    known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id_column).alias("__id")).agg(
+        F.max(label).cast("long").alias("y"))
+    own = number_rows(docs.select(id_column, text_column))
+    named = (own if learn is None else own.where(learn)).select(F.col(id_column).alias("__id"), ROW)
+    labelled = stored(named.join(known, "__id").select(ROW, "y"), "labelled-rows")
+    picked = bounded_sample(labelled, sample)
+    return stored(own.join(F.broadcast(picked), ROW).select("y", F.col(text_column).alias("t")), "training-texts")
+
+
+def train(labelled: DataFrame, lengths: Sequence[int], features: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The chosen n-grams, their weights and the intercept, from texts ``t`` and labels ``y``.
+
+    Counts the documents of each label that contain each n-gram; keeps the
+    ``features`` n-grams whose shares differ most for their spread; scales each by
+    its naive Bayes log-count ratio; and fits the weights.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << BITS), np.int64)
@@ -94,7 +108,6 @@ def train(docs: DataFrame, label: str, text_column: str, lengths: Sequence[int],
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[0, part]), pa.array(counts[1, part])],
                                              names=["gram", "n0", "n1"])
 
-    labelled = docs.select(F.col(label).cast("long").alias("y"), F.col(text_column).alias("t"), ROW)
     totals = {r.y: r.n for r in labelled.groupBy("y").agg(F.count("*").alias("n")).collect()}
     n0, n1 = totals.get(0, 0), totals.get(1, 0)
     if not n0 or not n1:
@@ -110,7 +123,7 @@ def train(docs: DataFrame, label: str, text_column: str, lengths: Sequence[int],
         row, feature = NgramFeatures(chosen, lengths).find(texts)
         return [np.split(feature, np.searchsorted(row, np.arange(1, len(texts))))]
 
-    rows = map_texts(bounded_sample(labelled, sample), ["y"], "t", "found array<int>", contained).toArrow()
+    rows = map_texts(labelled, ["y"], "t", "found array<int>", contained).toArrow()
     x, found = np.zeros((len(rows), len(chosen)), np.float32), rows.column("found").combine_chunks()
     sizes = np.diff(found.offsets.to_numpy())
     at = found.flatten().to_numpy(), np.repeat(np.arange(len(rows)), sizes)
@@ -126,15 +139,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
 
     ``labels`` holds the id and a 0/1 ``label``; nulls are left out, and a document
     labelled twice counts by its higher label. ``learn`` limits which documents are
-    learned from. Only the text decides a score. Returns one row per document: its
+    learned from; of more than ``sample`` labelled ones, about that many are picked by
+    a hash. ``docs`` should be a stored table, as its rows are numbered in two
+    reads. Only the text decides a score. Returns one row per document: its
     id, ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold`` up). Null texts
     count as empty and get the score of a text without any sign.
     """
-    known = labels.where(F.col(label).isNotNull()).groupBy(F.col(id_column).alias("__id")).agg(
-        F.max(label).alias("__label"))
-    own = number_rows(docs.select(id_column, text_column))
-    labelled = (own if learn is None else own.where(learn)).join(known, F.col(id_column) == F.col("__id"))
-    chosen, weights, intercept = train(labelled, "__label", text_column, lengths, features, sample)
+    chosen, weights, intercept = train(
+        training_texts(docs, labels, learn, label, sample, id_column, text_column), lengths, features)
 
     def score(texts: list[str]) -> list[np.ndarray]:
         row, feature = NgramFeatures(chosen, lengths).find(texts)
