@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,26 @@ from riskline.session import scratch_path
 
 ROW = "__row"
 
+_held: dict[tuple, object] = {}
+
+
+def held_in_worker(make: Callable) -> Callable:
+    """Keep what ``make`` returns for its arguments, as the only such object of this process.
+
+    Python workers live on between stages. What one operator remembers of the
+    words it met is dropped here when another operator's memory is needed, so
+    that the memories of a chain of operators do not add up.
+    """
+    @wraps(make)
+    def get(*arguments):
+        key = (make.__module__, make.__qualname__, *arguments)
+        if key not in _held:
+            _held.clear()
+            gc.collect()
+            _held[key] = make(*arguments)
+        return _held[key]
+    return get
+
 
 def held_out(id_column: str, folds: int, fold: int) -> Column:
     """True for documents whose hashed id falls in the fold kept from training; false without an id."""

@@ -6,7 +6,6 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import islice
 from zlib import crc32
 
@@ -14,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import bounded_sample, map_texts, number_rows
+from riskline.llm.common import bounded_sample, held_in_worker, map_texts, number_rows
 from riskline.llm.tokens import take_ranges
 
 BITS = 17
@@ -45,11 +44,16 @@ class WordScores:
 
     def __init__(self, languages: int):
         self.index: defaultdict[str, int] = defaultdict()
+        self.clear(languages)
+
+    def clear(self, languages: int) -> None:
+        self.index.default_factory = None  # it refers to its own table, which would keep that in memory
+        self.index = defaultdict()
         self.index.default_factory = self.index.__len__
         self.emissions = np.zeros((0, languages), np.float32)
 
 
-@lru_cache(maxsize=1)
+@held_in_worker
 def word_scores(model: str, languages: int) -> WordScores:
     """The memory for one model; a worker that turns to another model drops the former one's."""
     return WordScores(languages)
@@ -81,8 +85,7 @@ class Tagger:
         """Emission scores of all words in a row, and the number of words of each text."""
         memory = word_scores(self.key, len(self.languages))
         if len(memory.index) > 500_000:
-            word_scores.cache_clear()
-            memory = word_scores(self.key, len(self.languages))
+            memory.clear(len(self.languages))
         known, words, counts = len(memory.index), [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
             own = LETTERS.findall(text.lower())

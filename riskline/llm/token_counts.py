@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import map_texts
+from riskline.llm.common import held_in_worker, map_texts
 from riskline.llm.tokens import WordMemory, default_tokenizer, pieces, sums
 
 NEVER = np.iinfo(np.int32).max
@@ -100,7 +99,7 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-@lru_cache(maxsize=2)
+@held_in_worker
 def counter(path: str) -> WordMemory:
     """A memory of token counts for a byte-level BPE vocabulary that marks word ends.
 

@@ -6,11 +6,12 @@ import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
 
+from riskline.llm.common import held_in_worker
+
 #: A word of letters followed by ASCII punctuation other than the apostrophe: always split there.
 LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:;=-@\[-`{-~]+)")
 
@@ -33,10 +34,12 @@ class WordMemory:
     def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  special: Sequence[str] = (), max_words: int = 1_000_000):
         self.learn, self.special, self.max_words = learn, special, max_words
+        self.index: defaultdict[str, int] = defaultdict()
         self.clear()
 
     def clear(self) -> None:
-        self.index: defaultdict[str, int] = defaultdict()
+        self.index.default_factory = None  # it refers to its own table, which would keep that in memory
+        self.index = defaultdict()
         self.index.default_factory = self.index.__len__
         self.values = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
@@ -115,7 +118,7 @@ def pieces(words: Sequence[str]) -> tuple[list[str], list[str], np.ndarray, np.n
     return letters, others, np.fromiter(map(at.__getitem__, flat), np.int64, len(flat)), counts
 
 
-@lru_cache(maxsize=2)
+@held_in_worker
 def encoder(path: str) -> WordMemory:
     """A memory of the exact ids that the tokenizers library gives for a vocabulary file.
 
