@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.operators import correlation, curate, drawdown, macro, prices, quality, reports, rolling, tail
+from riskline.operators import correlation, curate, drawdown, macro, prices, quality, reports, rolling, stress, tail
 from riskline.operators.curate import CURATED_COLUMNS
 from riskline.plans.models import RiskModels
 from riskline.session import scratch_path
-from riskline.sources import files, landing
+from riskline.sources import files, landing, quarantine
 from riskline.sources.tables import Tables
 
 
@@ -249,6 +249,19 @@ def date_coverage(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def underwater_spells(spark: SparkSession, root: str) -> DataFrame:
+    return stress.underwater_spells(models(spark, root).drawdown)
+
+
+def episode_stress_report(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return stress.episode_stress_report(m.staged, m.tables.episodes)
+
+
+def var_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return stress.var_backtest(models(spark, root).returns)
+
+
 # Model checks.
 
 def overlay_missing_regime(spark: SparkSession, root: str) -> DataFrame:
@@ -288,6 +301,12 @@ def mart_tests(spark: SparkSession, root: str) -> DataFrame:
 
 # Files.
 
+def quarantine_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Part the landed prices into a clean and a quarantine table; returns the latter."""
+    m = models(spark, root)
+    return quarantine.quarantine_prices(m.landed_prices, m.tables.instruments, out or scratch_path(spark, "quarantine"))
+
+
 def write_series_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or scratch_path(spark, "series-files")
     return files.write_series_files(models(spark, root).landed_prices, out)

@@ -20,6 +20,7 @@ from riskline.operators.quality import GATE_REPORT_SQL, PRICE_KEY_DUPLICATES_SQL
 from riskline.operators.ratios import RISK_FREE_SQL, RISK_RATIOS_SQL, ROLLING_BETA_SQL
 from riskline.operators.reports import MACRO_OVERLAY_SQL, SECTOR_SUMMARY_SQL
 from riskline.operators.rolling import ROLLING_STATS_SQL
+from riskline.operators.stress import EPISODE_STRESS_SQL, UNDERWATER_SPELLS_SQL, VAR_BACKTEST_SQL
 from riskline.operators.tail import VAR_CVAR_FROM_RETURNS_SQL
 from riskline.sources.landing import (
     LAND_MACRO_FILES_SQL,
@@ -29,6 +30,7 @@ from riskline.sources.landing import (
     LANDING_RECONCILIATION_SQL,
     NORMALIZE_HEADERS_SQL,
 )
+from riskline.sources.quarantine import QUARANTINE_SQL
 from riskline.sqltext import compose
 
 _PRICES = (LANDED_PRICES_SQL, CURATED_PRICES_SQL, STAGED_PRICES_SQL)
@@ -142,3 +144,8 @@ SELECT o.ticker, o.sector, o.date AS as_of, o.var_95, o.cvar_95, o.sharpe_1yr, o
 FROM macro_overlay o
 WHERE o.date = (SELECT max(r.date) FROM returns r WHERE r.ticker = o.ticker)""")
 CORRELATION_SPIKES = compose(*_CORRELATION, CORRELATION_SPIKES_SQL, select="SELECT * FROM correlation_spikes")
+
+UNDERWATER_SPELLS = compose(*_PRICES, DRAWDOWN_SQL, select=UNDERWATER_SPELLS_SQL)
+EPISODE_STRESS_REPORT = compose(*_PRICES, select=EPISODE_STRESS_SQL)
+VAR_BACKTEST = compose(*_PRICES, VAR_CVAR_FROM_RETURNS_SQL, select=VAR_BACKTEST_SQL)
+QUARANTINE_PRICES = compose(LANDED_PRICES_SQL, select=QUARANTINE_SQL)
