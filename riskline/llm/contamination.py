@@ -23,7 +23,8 @@ def shingles(text: str, width: int) -> Column:
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, containment: float = 0.8,
                        id_column: str = "doc_id", text_column: str = "text",
-                       item_column: str = "item_id", item_text: str = "text") -> DataFrame:
+                       item_column: str = "item_id", item_text: str = "text",
+                       broadcast_limit: int = 5_000_000) -> DataFrame:
     """Pairs of documents and benchmark items of which the document holds ``containment`` or more.
 
     Items are parted by their number of shingles into powers of two. Each size has
@@ -31,6 +32,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, co
     may lack of the largest item of that size. A document that holds enough of an
     item therefore shares a sketch hash with it, however long the document is.
     Such candidates are verified by counting all the item's shingles in the document.
+    Both steps send the benchmark's hashes to the documents, if there are no more than
+    ``broadcast_limit`` of them, so that no text is shuffled.
 
     Returns the document's id, the item's id, ``shared``, ``item_shingles``,
     ``containment`` and the document's row number. Null or empty texts match nothing. An
@@ -40,19 +43,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, co
     items = number_rows(benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("t")))
     items = items.select("item", F.col(ROW).alias("item_row"), shingles("t", width).alias("item_hashes"))
     items = stored(items.where("size(item_hashes) > 0"), "benchmark-shingles")
+    total = items.agg(F.sum(F.size("item_hashes"))).first()[0] or 0
+    sent = F.broadcast if total <= broadcast_limit else lambda table: table
     limit = F.expr("pow(2, ceil(log2(size(item_hashes))))")
     sketch = F.slice(F.array_sort("item_hashes"), 1, (F.floor(limit * (1 - containment) + 1e-9) + 1).cast("int"))
     sketches = stored(items.select("item_row", F.explode(sketch).alias("hash")), "benchmark-sketches")
     numbered = number_rows(docs.select(id_column, text_column)).where(F.col(text_column).isNotNull())
-    hashed = numbered.select(ROW, F.explode(shingles(text_column, width)).alias("hash"))
-    candidates = stored(hashed.join(sketches, "hash").select(ROW, "item_row").distinct(), "candidates")
-    held = F.size(F.array_intersect("item_hashes", "hashes"))
-    return (numbered.join(candidates.groupBy(ROW).agg(F.collect_set("item_row").alias("item_rows")), ROW)
-            .select(id_column, ROW, shingles(text_column, width).alias("hashes"), F.explode("item_rows").alias("item_row"))
-            .join(items, "item_row").withColumn("shared", held)
-            .where(F.col("shared") >= containment * F.size("item_hashes") - 1e-9)
-            .select(id_column, F.col("item").alias(item_column), "shared", F.size("item_hashes").alias("item_shingles"),
-                    (F.col("shared") / F.size("item_hashes")).alias("containment"), ROW))
+    hashed = numbered.select(F.col(id_column).alias("__id"), ROW, F.explode(shingles(text_column, width)).alias("hash"))
+    candidates = stored(hashed.join(sent(sketches), "hash").select(ROW, "item_row").distinct(), "candidates")
+    found = items.join(candidates.select("item_row").distinct(), "item_row", "left_semi")
+    shared = (hashed.join(sent(found.select("item_row", F.explode("item_hashes").alias("hash"))), "hash")
+              .groupBy("__id", ROW, "item_row").agg(F.count("*").cast("int").alias("shared"))
+              .join(candidates, [ROW, "item_row"], "left_semi"))
+    sizes = items.select("item_row", "item", F.size("item_hashes").alias("item_shingles"))
+    return (shared.join(sizes, "item_row").where(F.col("shared") >= containment * F.col("item_shingles") - 1e-9)
+            .select(F.col("__id").alias(id_column), F.col("item").alias(item_column), "shared", "item_shingles",
+                    (F.col("shared") / F.col("item_shingles")).alias("containment"), ROW))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
