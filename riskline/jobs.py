@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.operators import correlation, curate, drawdown, macro, prices, quality, reports, rolling, stress, tail
+from riskline.operators import (
+    correlation, curate, drawdown, macro, portfolio, prices, quality, regimes, reports, rolling, stress, tail,
+)
 from riskline.operators.curate import CURATED_COLUMNS
+from riskline.plans import publish, restated
 from riskline.plans.models import RiskModels
 from riskline.session import scratch_path
 from riskline.sources import files, landing, quarantine
@@ -262,6 +265,20 @@ def var_backtest(spark: SparkSession, root: str) -> DataFrame:
     return stress.var_backtest(models(spark, root).returns)
 
 
+def diversification_ratio(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return portfolio.diversification_ratio(m.returns, m.tables.instruments)
+
+
+def regime_spells(spark: SparkSession, root: str) -> DataFrame:
+    m = models(spark, root)
+    return regimes.regime_spells(macro.macro_regimes_filled(m.stg_macro), m.benchmark)
+
+
+def restated_risk(spark: SparkSession, root: str, cutoff=None) -> DataFrame:
+    return restated.restated_risk(models(spark, root), cutoff)
+
+
 # Model checks.
 
 def overlay_missing_regime(spark: SparkSession, root: str) -> DataFrame:
@@ -299,7 +316,21 @@ def mart_tests(spark: SparkSession, root: str) -> DataFrame:
     return quality.mart_tests(shared_models(spark, root).model_tables())
 
 
-# Files.
+# Files and named tables.
+
+def publish_models(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Make every model readable by its name; one row per model."""
+    return publish.publish_models(models(spark, root), shared_models(spark, root),
+                                  warehouse or scratch_path(spark, "published"))
+
+
+def save_macro_series(spark: SparkSession, root: str, series_ids=settings.MACRO_SERIES_IDS, start="2020-01-01",
+                      out: str | None = None) -> DataFrame:
+    """Write chosen macro series as CSV, one folder each, and read them back."""
+    return files.write_macro_series(models(spark, root).landed_macro, series_ids, start,
+                                    out or scratch_path(spark, "macro-files"))
+
+
 
 def quarantine_prices(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Part the landed prices into a clean and a quarantine table; returns the latter."""

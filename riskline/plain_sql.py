@@ -16,12 +16,15 @@ from riskline.operators.curate import CURATED_PRICES_SQL
 from riskline.operators.drawdown import DRAWDOWN_SQL, WORST_DRAWDOWN_SQL
 from riskline.operators.macro import MACRO_REGIMES_FILLED_SQL, MACRO_REGIMES_SQL, STG_MACRO_SQL
 from riskline.operators.prices import STAGED_PRICES_SQL
+from riskline.operators.portfolio import DIVERSIFICATION_SQL
 from riskline.operators.quality import GATE_REPORT_SQL, PRICE_KEY_DUPLICATES_SQL
 from riskline.operators.ratios import RISK_FREE_SQL, RISK_RATIOS_SQL, ROLLING_BETA_SQL
+from riskline.operators.regimes import REGIME_SPELLS_SQL
 from riskline.operators.reports import MACRO_OVERLAY_SQL, SECTOR_SUMMARY_SQL
 from riskline.operators.rolling import ROLLING_STATS_SQL
 from riskline.operators.stress import EPISODE_STRESS_SQL, UNDERWATER_SPELLS_SQL, VAR_BACKTEST_SQL
 from riskline.operators.tail import VAR_CVAR_FROM_RETURNS_SQL
+from riskline.plans.restated import LANDED_BEFORE_SQL, RESTATED_RISK_SQL
 from riskline.sources.landing import (
     LAND_MACRO_FILES_SQL,
     LAND_PRICE_FILES_SQL,
@@ -149,3 +152,12 @@ UNDERWATER_SPELLS = compose(*_PRICES, DRAWDOWN_SQL, select=UNDERWATER_SPELLS_SQL
 EPISODE_STRESS_REPORT = compose(*_PRICES, select=EPISODE_STRESS_SQL)
 VAR_BACKTEST = compose(*_PRICES, VAR_CVAR_FROM_RETURNS_SQL, select=VAR_BACKTEST_SQL)
 QUARANTINE_PRICES = compose(LANDED_PRICES_SQL, select=QUARANTINE_SQL)
+
+DIVERSIFICATION_RATIO = compose(*_PRICES, VAR_CVAR_FROM_RETURNS_SQL, select=DIVERSIFICATION_SQL)
+REGIME_SPELLS = compose(*_PRICES, *_MACRO[:2], MACRO_REGIMES_FILLED_SQL, select=REGIME_SPELLS_SQL)
+RESTATED_RISK = RESTATED_RISK_SQL.format(after=VAR_CVAR, before=compose(
+    LANDED_PRICES_SQL.replace("landed AS", "every_landed AS", 1), LANDED_BEFORE_SQL, *_PRICES[1:],
+    VAR_CVAR_FROM_RETURNS_SQL, select="SELECT * FROM var_cvar"))
+SAVE_MACRO_SERIES = compose(LANDED_MACRO_SQL, select="""
+SELECT * FROM landed_macro WHERE date >= DATE '2020-01-01'
+  AND series_id IN ('DFF', 'CPIAUCSL', 'VIXCLS', 'T10Y2Y', 'BAMLH0A0HYM2', 'USREC')""")

@@ -71,6 +71,9 @@ MACRO_COLUMNS = (
     "recession_indicator",
 )
 
+# Series that the macro feed is made of.
+MACRO_SERIES_IDS = ("DFF", "CPIAUCSL", "VIXCLS", "T10Y2Y", "BAMLH0A0HYM2", "USREC")
+
 # The six published marts, in export order.
 MART_NAMES = (
     "mart_var_cvar",

@@ -8,6 +8,7 @@ tables are stored as Parquet folders that are replaced in full.
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,3 +67,21 @@ def replace_table(df: DataFrame, path: str) -> int:
 def scan_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored model table."""
     return spark.read.parquet(path)
+
+
+def publish_table(df: DataFrame, name: str, warehouse: str) -> DataFrame:
+    """Replace the named table in full and return it.
+
+    The new rows are written to a folder of their own before the name is pointed
+    to it, so a failed write leaves the former table as it was.
+    """
+    spark = df.sparkSession
+    path = os.path.join(warehouse, f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
