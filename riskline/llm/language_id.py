@@ -196,4 +196,4 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, sample: int
                 [list(zip(names, s, strict=True)) if n else [] for s, n in zip(shares.tolist(), counts, strict=True)]]
 
     return map_texts(docs, [id_column], text_column, "lang_pred string, score double, shares map<string,double>",
-                     label, max_chars=5_000_000)
+                     label, max_chars=2_000_000)
