@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm.common import ROW, number_rows, stored, without_rows
+from riskline.llm.common import ROW, at_rest, number_rows, stored, without_rows
 from riskline.llm.contamination import drop_contaminated
 from riskline.llm.exact_dedup import drop_copies
 from riskline.llm.language_id import identify_languages
@@ -19,6 +19,7 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop texts that are null, have no letters, or are not mainly in one of the corpus's languages."""
+    docs = at_rest(docs)
     found = identify_languages(number_rows(docs), id_column=ROW)
     return without_rows(docs, found.where((F.col("lang_pred") == "und") | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import wraps
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,18 +84,40 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text: str, added: str,
     return source.mapInArrow(run, schema).toDF(*[f.name for f in fields])
 
 
+def at_rest(docs: DataFrame) -> DataFrame:
+    """The same rows as a selection from Parquet files; anything else is written first.
+
+    Only such rows are the same ones, each at its own place, whenever they are read.
+    """
+    plan = docs._jdf.queryExecution().analyzed()
+    plain = plan.deterministic()
+    while plain and not plan.children().isEmpty():
+        plain = plan.getClass().getSimpleName() in ("Project", "Filter", "SubqueryAlias", "View")
+        plan = plan.children().head()
+    try:
+        if plain:
+            docs.select(docs.metadataColumn("_metadata")["row_index"])
+            return docs
+    except AnalysisException:  # not read from Parquet files
+        pass
+    return stored(docs, "documents")
+
+
 def number_rows(docs: DataFrame) -> DataFrame:
     """Give every row its own number, so that repeated ids and repeated rows stay apart.
 
-    A stored table read twice gets the same numbers twice. Input that is not
-    read straight from storage should be written first.
+    The number is a pair: a hash of the row's file and its place in there. It does not
+    depend on how Spark splits the files, so every read gives the same numbers.
+    Whoever numbers a table more than once passes it through ``at_rest`` before.
     """
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    place = (docs := at_rest(docs)).metadataColumn("_metadata")
+    return docs.withColumn(ROW, F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("index")))
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row number is not among ``dropped``; all columns stay as they are.
 
+    ``docs`` must be the table ``at_rest`` from which the dropped rows got their numbers.
     The numbers are written first: Spark then knows how many there are, and sends
     them to the documents only if they are few.
     """

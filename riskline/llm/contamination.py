@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import ROW, number_rows, stored, without_rows
+from riskline.llm.common import ROW, at_rest, number_rows, stored, without_rows
 
 
 def shingles(text: str, width: int) -> Column:
@@ -40,8 +40,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, co
     item shorter than ``width`` words matches only documents of just these words.
     Repeated rows are reported each.
     """
-    items = number_rows(benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("t")))
-    items = items.select("item", F.col(ROW).alias("item_row"), shingles("t", width).alias("item_hashes"))
+    items = benchmark.select(F.col(item_column).alias("item"), F.col(item_text).alias("t"))
+    items = items.select("item", F.monotonically_increasing_id().alias("item_row"), shingles("t", width).alias("item_hashes"))
     items = stored(items.where("size(item_hashes) > 0"), "benchmark-shingles")
     total = items.agg(F.sum(F.size("item_hashes"))).first()[0] or 0
     sent = F.broadcast if total <= broadcast_limit else lambda table: table
@@ -63,4 +63,5 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 5, co
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
+    docs = at_rest(docs)
     return without_rows(docs, find_contamination(docs, benchmark, **options).select(ROW).distinct())

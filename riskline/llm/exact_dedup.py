@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskline.llm.common import ROW, number_rows, stored, without_rows
+from riskline.llm.common import ROW, at_rest, number_rows, stored, without_rows
 
 
 def open_index(spark: SparkSession, table: str, folder: str, id_type: str = "bigint", buckets: int = 64) -> None:
@@ -36,7 +36,7 @@ def deduplicate(docs: DataFrame, table: str, id_column: str = "doc_id", text_col
         F.col(id_column), ROW, F.unhex(F.sha2(F.coalesce(F.col(text_column).cast("string"), F.lit("")), 256))
         .alias("digest")), "text-digests")
     groups = new.groupBy("digest").agg(
-        F.max(F.struct(F.col(id_column).alias("id"), F.col(ROW).alias("row"))).alias("keep"),
+        F.max(F.struct(F.col(id_column).alias("id"), F.xxhash64(ROW).alias("row"))).alias("keep"),
         F.count("*").alias("group_size"))
     fresh = groups.join(spark.table(table).select("digest").hint("merge"), "digest", "left_anti")
     (fresh.select("digest", "keep.id", "keep.row", "group_size", F.lit(batch))
@@ -46,10 +46,11 @@ def deduplicate(docs: DataFrame, table: str, id_column: str = "doc_id", text_col
     index = spark.read.schema(spark.table(table).schema).parquet(location)
     return new.join(index, "digest").select(
         id_column, "keep_id", "group_size",
-        ((F.col("batch") == batch) & (F.col("keep_row") == F.col(ROW))).alias("kept"),
+        ((F.col("batch") == batch) & (F.col("keep_row") == F.xxhash64(ROW))).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"), ROW)
 
 
 def drop_copies(docs: DataFrame, table: str, **options) -> DataFrame:
     """The documents whose text is new, one of each, with all their columns."""
+    docs = at_rest(docs)
     return without_rows(docs, deduplicate(docs, table, **options).where("NOT kept"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskline.llm.common import ROW, map_texts, number_rows, stored, without_rows
+from riskline.llm.common import ROW, at_rest, map_texts, number_rows, stored, without_rows
 from riskline.llm.components import connected_components
 
 HALF = 32
@@ -116,4 +116,5 @@ def near_duplicates(docs: DataFrame, width: int = 3, distance: int = 3, dense: i
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The documents without near duplicates: one row of each group stays, with all its columns."""
+    docs = at_rest(docs)
     return without_rows(docs, near_duplicates(docs, **options).where("NOT kept"))

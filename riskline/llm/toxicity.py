@@ -140,8 +140,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = No
     ``labels`` holds the id and a 0/1 ``label``; nulls are left out, and a document
     labelled twice counts by its higher label. ``learn`` limits which documents are
     learned from; of more than ``sample`` labelled ones, about that many are picked by
-    a hash. ``docs`` should be a stored table, as its rows are numbered in two
-    reads. Only the text decides a score. Returns one row per document: its
+    a hash. Only the text decides a score. Returns one row per document: its
     id, ``score`` from 0 to 1 and ``predicted`` (1 from ``threshold`` up). Null texts
     count as empty and get the score of a text without any sign.
     """

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from riskline.llm.common import ROW
+from riskline.llm.common import ROW, number_rows
 from riskline.llm.components import connected_components
 from riskline.llm.contamination import drop_contaminated, find_contamination
 from riskline.llm.exact_dedup import deduplicate, drop_copies, open_index
@@ -89,3 +89,24 @@ def test_benchmark_passages(spark, docs, nothing):
     assert sorted((r.doc_id or 0, r.item_id) for r in found.collect()) == wanted == [(9, 4), (100, 1), (101, 5), (103, 2)]
     assert ROW not in drop_contaminated(docs, benchmark).columns and drop_contaminated(more, benchmark).count() == more.count() - 4
     assert find_contamination(nothing, benchmark).count() == find_contamination(docs, benchmark.limit(0)).count() == 0
+
+
+def test_rows_keep_their_numbers_when_files_are_split_anew(spark, scratch):
+    texts = [(i, sentence(i % 30, 40)) for i in range(60)]
+    spark.createDataFrame(texts, "doc_id long, text string").repartition(12).write.parquet(scratch + "/docs")
+    docs = spark.read.parquet(scratch + "/docs")
+    numbers = lambda: {r.doc_id: r[ROW] for r in number_rows(docs).select("doc_id", ROW).collect()}
+    open_index(spark, "split_digests", scratch + "/index", buckets=4)
+    before, kept = numbers(), [drop_copies(docs, "split_digests"), drop_near_duplicates(docs)]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        assert numbers() == before and len(set(before.values())) == len(texts)
+        for left in kept:
+            assert sorted(r.text for r in left.collect()) == sorted({t for _, t in texts})
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_rows_that_no_file_holds_are_numbered_once(spark):
+    texts = spark.createDataFrame([(i, sentence(i % 5, 40)) for i in range(20)], "doc_id long, text string")
+    assert drop_near_duplicates(texts.union(texts).orderBy(F.rand())).select("text").distinct().count() == 5
