@@ -137,6 +137,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sample_with_each(numbered: DataFrame, column: str, rows: int, least: int) -> DataFrame:
+    """About ``rows`` rows, picked by a hash of their number, but about ``least`` or all of each value of ``column``."""
+    counts = {r[0]: r[1] for r in numbered.groupBy(column).count().collect()}
+    if not counts:
+        return numbered.where(F.lit(False))
+    total, limits = sum(counts.values()), []
+    for value, n in counts.items():
+        part = 1 if n <= least else min(1, max(rows / total, least / n))
+        limits += [F.lit(value), F.lit(int(part * 2**64) - 2**63 - 1)]
+    return numbered.where(F.xxhash64(ROW) <= F.create_map(*limits)[F.col(column)])
+
+
 def bounded_sample(numbered: DataFrame, rows: int) -> DataFrame:
     """About the given number of rows, or all if there are fewer, picked by a hash of their number.
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskline.llm.common import bounded_sample, held_in_worker, map_texts, number_rows
+from riskline.llm.common import held_in_worker, map_texts, number_rows, sample_with_each
 from riskline.llm.tokens import take_ranges
 
 BITS = 17
@@ -128,7 +128,8 @@ class Tagger:
         """Learn from texts of known language.
 
         Runs of words from all texts are shuffled into code-switched chains, so
-        that the field learns how often neighbouring words change the language.
+        that the field learns how often neighbouring words change the language. Each
+        step goes through the chains in parts, so that many languages fit in memory.
         """
         words = [LETTERS.findall(t.lower()) for t in texts]
         index: defaultdict[str, int] = defaultdict()
@@ -143,31 +144,37 @@ class Tagger:
         counts[-1:] = len(flat) - chain * (len(counts) - 1)
         features, own = flat_features(list(index))
         size, n = len(self.languages), max(len(flat), 1)
-        gold, inside = np.eye(size, dtype=np.float32)[truth], np.ones(len(flat), bool)
-        inside[::chain] = False
-        later = np.flatnonzero(inside)
+        block = max(1, 8_000_000 // (chain * max(size, 1)))
         moments = [np.zeros_like(self.weights), np.zeros_like(self.transitions)]
         for _ in range(steps if len(flat) else 0):
-            emissions = self.emit(features, own, len(index))[flat]
-            here, before, after = self.messages(emissions, counts)
-            found = before * after
-            wrong = gold - found / found.sum(axis=1, keepdims=True)
-            joint = before[later - 1, :, None] * switch_of(self.transitions) * (here * after)[later, None, :]
-            joint /= joint.sum(axis=(1, 2), keepdims=True)
-            by_word = np.stack([np.bincount(flat, wrong[:, k], len(index)) for k in range(size)], axis=1)
+            emissions, switch = self.emit(features, own, len(index)), switch_of(self.transitions)
+            by_word, pairs = np.zeros((len(index), size)), np.zeros((size, size))
+            for c in range(0, len(counts), block):
+                words_here = flat[c * chain:(c + block) * chain]
+                gold = np.eye(size, dtype=np.float32)[truth[c * chain:(c + block) * chain]]
+                here, before, after = self.messages(emissions[words_here], counts[c:c + block])
+                found = before * after
+                wrong = gold - found / found.sum(axis=1, keepdims=True)
+                for k in range(size):
+                    by_word[:, k] += np.bincount(words_here, wrong[:, k], len(index))
+                later = np.flatnonzero(np.arange(len(words_here)) % chain)
+                left, right = before[later - 1], (here * after)[later]
+                left = left / ((left @ switch) * right).sum(axis=1, keepdims=True)
+                pairs += gold[later - 1].T @ gold[later] - switch * (left.T @ right)
             slope = np.stack([np.bincount(features, by_word[own, k], 1 << BITS) for k in range(size)], axis=1) / n
-            pairs = gold[later - 1].T @ gold[later] / n - joint.sum(axis=0) / n
+            pairs /= n
             for own_weights, gradient, moment in zip((self.weights, self.transitions), (slope, pairs), moments, strict=True):
                 moment += gradient**2
                 own_weights += 0.3 * gradient / (np.sqrt(moment) + 1e-6)
 
 
 def identify_languages(docs: DataFrame, learn: Column | None = None, sample: int = 600, id_column: str = "doc_id",
-                       text_column: str = "text", language_column: str = "lang") -> DataFrame:
+                       text_column: str = "text", language_column: str = "lang", least: int = 60) -> DataFrame:
     """Label the words of every whole text and return each text's main language.
 
-    Learns from at most about ``sample`` documents with a language, among those that
-    ``learn`` allows; only the text decides a prediction. Returns one row per
+    Knows every language of the documents that ``learn`` allows. Learns from about
+    ``sample`` of these documents, as languages are spread among them, but from about
+    ``least`` of each language, or all if there are fewer. Only the text decides a prediction. Returns one row per
     document: its id, ``lang_pred``, ``score`` (the mean probability of that language
     over all words) and ``shares``, the same for each language. Texts that are null
     or have no letter get ``und`` and score 0, as do all if nothing can be learned.
@@ -175,7 +182,7 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, sample: int
     known = number_rows(docs.select(id_column, text_column, language_column))
     known = (known if learn is None else known.where(learn)).where(
         F.col(language_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-    rows = bounded_sample(known, sample).select(language_column, text_column).toArrow().to_pydict()
+    rows = sample_with_each(known, language_column, sample, least).select(language_column, text_column).toArrow().to_pydict()
     names = sorted(set(rows[language_column]))
     tagger = Tagger(names)
     tagger.fit(rows[text_column], np.array([names.index(x) for x in rows[language_column]], np.int64))
@@ -196,4 +203,4 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, sample: int
                 [list(zip(names, s, strict=True)) if n else [] for s, n in zip(shares.tolist(), counts, strict=True)]]
 
     return map_texts(docs, [id_column], text_column, "lang_pred string, score double, shares map<string,double>",
-                     label, max_chars=2_000_000)
+                     label, max_chars=8_000_000 // max(len(names), 4))

@@ -101,3 +101,11 @@ def test_personal_data_formats_equal_plain_matching(spark, docs, nothing):
     assert find_personal_data(docs).count() == docs.count() and find_personal_data(nothing).count() == 0
     one = spark.createDataFrame([("mail a@b.cd now", [("email", 5, 11)])], "t string, s array<struct<kind:string,start:int,end:int>>")
     assert one.select(redact("t", "s")).first()[0] == "mail [EMAIL] now"
+
+
+def test_a_rare_language_is_learned_too(spark):
+    kinds = {"aa": ["ba", "do", "ki"], "bb": ["sch", "ung", "ein"], "cc": ["éa", "oix", "que"]}
+    spread = ["cc" if i % 500 == 7 else "aa" if i % 2 else "bb" for i in range(4000)]
+    table = spark.createDataFrame([(i, made_up(i, kinds[k], 20), k) for i, k in enumerate(spread)], "doc_id long, text string, lang string")
+    found = identify_languages(table, learn=F.col("doc_id") < 3000, sample=40).join(table, "doc_id")
+    assert found.where("lang = 'cc'").count() == 8 and found.where("lang <> lang_pred").count() == 0
