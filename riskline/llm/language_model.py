@@ -65,13 +65,12 @@ class Block:
 
 
 def score_tokens(counts: Sequence[np.ndarray], tokens: int, types: int, weight: float) -> np.ndarray:
-    """Log10 probability of each token, walking a backoff automaton.
+    """Log10 probability of each token, from the looked-up counts of the n-grams that end at it.
 
-    A state is the longest known context. A seen n-gram is an arc that holds its
-    smoothed probability; any other token takes the failure arc to the state of the
-    next shorter context, at the weight that smoothing leaves for it. ``counts[n]`` has
-    the count of the (n+1)-gram that ends at each token, and that of the n-gram
-    before it is the count of its context. All texts of a block are walked at once.
+    Each length's share is smoothed with the probability under the next shorter
+    context. ``counts[n]`` has the count of the (n+1)-gram that ends at each token, and
+    that of the n-gram before it is the count of its context. All texts of a block
+    are scored at once.
     """
     log_probability = np.log10((counts[0] + 0.1) / (tokens + 0.1 * (types + 1)))
     for shorter, own in zip(counts, counts[1:], strict=False):
