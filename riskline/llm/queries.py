@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskline.llm.common import held_out
 from riskline.llm.contamination import find_contamination
 from riskline.llm.exact_dedup import deduplicate, open_index
+from riskline.llm.fill_in_middle import fill_in_middle, restored
 from riskline.llm.language_id import identify_languages
 from riskline.llm.language_model import score_texts
 from riskline.llm.packing import pack_documents
@@ -20,8 +21,18 @@ from riskline.llm.shards import write_shards
 from riskline.llm.simhash import near_duplicates
 from riskline.llm.token_counts import count_tokens
 from riskline.llm.toxicity import score_toxicity
+from riskline.llm.url_filters import filter_urls
 from riskline.session import scratch_path
 
+#: Host, path and verdict of each address rule.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -98,3 +109,16 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return find_contamination(documents(spark, folder), benchmark).select(
         "doc_id", "item_id", "shared", "item_shingles", "containment")
+
+
+def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the one rebuilt from it."""
+    return fill_in_middle(documents(spark, folder)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which address rule decides about every page, and whether it may stay."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return filter_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
