@@ -20,6 +20,12 @@ BITS = 17
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-cased words that hold a letter; the pattern alone also takes numbers like ½ and Ⅳ."""
+    words = LETTERS.findall(text.lower())
+    return words if text.isascii() else [w for w in words if w.isalpha() or any(map(str.isalpha, w))]
+
+
 def word_features(word: str) -> list[int]:
     """Hashed features of a word: itself, its affixes of up to 4 letters and its trigrams."""
     marked = f"^{word}$"
@@ -88,7 +94,7 @@ class Tagger:
             memory.clear(len(self.languages))
         known, words, counts = len(memory.index), [], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            own = LETTERS.findall(text.lower())
+            own = words_of(text)
             counts[i] = len(own)
             words += own
         at = np.fromiter(map(memory.index.__getitem__, words), np.int64, len(words))
@@ -131,7 +137,7 @@ class Tagger:
         that the field learns how often neighbouring words change the language. Each
         step goes through the chains in parts, so that many languages fit in memory.
         """
-        words = [LETTERS.findall(t.lower()) for t in texts]
+        words = [words_of(t) for t in texts]
         index: defaultdict[str, int] = defaultdict()
         index.default_factory = index.__len__
         flat = np.fromiter((index[w] for own in words for w in own), np.int64)

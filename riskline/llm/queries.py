@@ -24,14 +24,15 @@ from riskline.llm.toxicity import score_toxicity
 from riskline.llm.url_filters import filter_urls
 from riskline.session import scratch_path
 
-#: Host, path and verdict of each address rule.
-URL_RULES = [
-    ("org", "/", "allow"),
-    ("example.org", "/es/", "block"),
-    ("example.org", "/en/1", "block"),
-    ("com", "/fr/", "allow"),
-    ("com", "/de/", "block"),
-]
+#: The address rules in use.
+URL_RULES = """
+SELECT * FROM VALUES
+    ('org', '/', 'allow'),
+    ('example.org', '/es/', 'block'),
+    ('example.org', '/en/1', 'block'),
+    ('com', '/fr/', 'allow'),
+    ('com', '/de/', 'block') AS rules(host, path, verdict)
+"""
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,5 +121,4 @@ def rearranged_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which address rule decides about every page, and whether it may stay."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return filter_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+    return filter_urls(spark.read.parquet(f"{folder}/pages.parquet"), spark.sql(URL_RULES))

@@ -1,15 +1,17 @@
 """Learned operators: exact formulas by brute force, and accuracy on held-out texts."""
 
+import itertools
 import math
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskline.llm.common import held_out
-from riskline.llm.language_id import identify_languages
+from riskline.llm.language_id import Tagger, identify_languages
 from riskline.llm.language_model import score_texts
 from riskline.llm.personal_data import find_personal_data, redact
 from riskline.llm.toxicity import score_toxicity
@@ -65,16 +67,33 @@ def test_languages_on_held_out_and_mixed_texts(spark, docs, nothing):
     kinds = {"aa": ["ba", "do", "ki"], "bb": ["sch", "ung", "ein"], "cc": ["éa", "oix", "que"]}
     table = spark.createDataFrame([(i, made_up(i, kinds[k], 30), k) for i in range(240) for k in [sorted(kinds)[i % 3]]],
                                   "doc_id long, text string, lang string")
-    mixed = spark.createDataFrame([(-1, made_up(1, kinds["aa"], 30) + " " + made_up(2, kinds["bb"], 10), None), (-2, None, "aa"), (-3, "12 !", "bb")], table.schema)
+    mixed = spark.createDataFrame([(-1, made_up(1, kinds["aa"], 30) + " " + made_up(2, kinds["bb"], 10), None), (-2, None, "aa"), (-3, "12 !", "bb"),
+                                   (-4, "½ ² Ⅳ 12", "bb")], table.schema)
     kept = held_out("doc_id", 4, 2)
     found = identify_languages(table.union(mixed), learn=~kept).join(table.select("doc_id", "lang"), "doc_id", "left")
     assert found.where("lang <> lang_pred").count() == 0
     got = {r.doc_id: r for r in found.where("doc_id < 0").collect()}
     assert got[-1].lang_pred == "aa" and got[-1].shares["bb"] == pytest.approx(0.25, abs=0.05)
-    assert got[-2].lang_pred == got[-3].lang_pred == "und"
+    assert got[-2].lang_pred == got[-3].lang_pred == got[-4].lang_pred == "und"
     assert identify_languages(docs).count() == docs.count() and identify_languages(nothing).count() == 0
 
 
+def test_word_languages_equal_a_sum_over_all_paths():
+    rng = np.random.default_rng(4)
+    tagger = Tagger(["aa", "bb", "cc"])
+    tagger.transitions = rng.normal(size=(3, 3)).astype(np.float32)
+    counts = np.array([4, 0, 1, 6])
+    emissions = rng.normal(size=(11, 3)).astype(np.float32)
+    wanted = np.zeros((11, 3))
+    for start, count in zip(np.cumsum(counts) - counts, counts, strict=True):
+        for path in itertools.product(range(3), repeat=count):
+            weight = math.exp(sum(emissions[start + i, k] for i, k in enumerate(path))
+                              + sum(tagger.transitions[a, b] for a, b in itertools.pairwise(path)))
+            for i, k in enumerate(path):
+                wanted[start + i, k] += weight
+    assert np.allclose(tagger.marginals(emissions, counts), wanted / wanted.sum(axis=1, keepdims=True), atol=1e-5)
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
