@@ -3,7 +3,6 @@
 from riskline.functions.dates import day_number, parse_iso_date
 from riskline.functions.stats import (
     interpolated_quantile,
-    sample_correlation,
     safe_ratio,
     tail_mean,
 )
@@ -23,7 +22,6 @@ __all__ = [
     "parse_iso_date",
     "running_total",
     "safe_ratio",
-    "sample_correlation",
     "tail_mean",
     "trailing_days",
     "trailing_rows",

@@ -51,15 +51,3 @@ def bind(value: Column, fn) -> Column:
     array that ``transform`` maps over.
     """
     return F.get(F.transform(F.array(value), fn), 0)
-
-
-def sample_correlation(x: str, y: str, window) -> Column:
-    """Pearson correlation over a window as sample covariance over deviations.
-
-    Spark's ``corr`` fails on a constant series under ANSI mode; this form
-    gives NULL for fewer than two rows or a zero deviation instead.
-    """
-    cov = F.covar_samp(x, y).over(window)
-    sx = F.stddev_samp(x).over(window)
-    sy = F.stddev_samp(y).over(window)
-    return F.try_divide(cov, sx * sy)

@@ -173,14 +173,10 @@ def pair_return_panel(spark: SparkSession, root: str) -> DataFrame:
     return correlation.pair_return_panel(m.sector_returns, m.tables.instruments)
 
 
-def pair_correlation_series(spark: SparkSession, root: str, etf_1: str | None = None,
-                            etf_2: str | None = None, start=None, end=None) -> DataFrame:
-    """One pair's rolling correlation; without a pair, the first two sector funds by name."""
+def pair_correlation_series(spark: SparkSession, root: str, etf_1: str = settings.CORRELATION_PAIR[0],
+                            etf_2: str = settings.CORRELATION_PAIR[1], start=None, end=None) -> DataFrame:
+    """One pair's rolling correlation."""
     m = models(spark, root)
-    if etf_1 is None or etf_2 is None:
-        funds = [r["ticker"] for r in m.tables.instruments.where(F.col("role") == settings.ROLE_SECTOR)
-                 .select("ticker").orderBy("ticker").limit(2).collect()]
-        etf_1, etf_2 = funds[0], funds[-1]
     return correlation.pair_correlation_series(m.sector_returns, m.tables.instruments, etf_1, etf_2, start, end)
 
 
@@ -369,3 +365,8 @@ def daily_refresh(spark: SparkSession, root: str, warehouse: str | None = None,
     """The whole refresh; one row per exported mart, none when the enforced gate fails."""
     from riskline.plans.refresh import daily_refresh as run
     return run(spark, root, warehouse=warehouse, enforce=enforce)
+
+
+def refresh_without_stopping(spark: SparkSession, root: str) -> DataFrame:
+    """The whole refresh, in which failed gate checks are only reported."""
+    return daily_refresh(spark, root, enforce=False)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.functions.stats import sample_correlation
-from riskline.functions.windows import by_key, trailing_days
+from riskline.functions.sliding import Trailing, with_totals
+from riskline.functions.windows import by_key
 from riskline.operators.prices import with_day
 
 PAIR_PANEL_COLUMNS = ("date", "etf_1", "etf_2", "ret_1", "ret_2")
@@ -44,9 +44,9 @@ def pair_return_panel(returns: DataFrame, instruments: DataFrame) -> DataFrame:
 
 
 def _correlate(pairs: DataFrame, days: int) -> DataFrame:
-    df = with_day(pairs)
-    w = trailing_days(days, "etf_1", "etf_2")
-    corr = sample_correlation("ret_1", "ret_2", w)
+    frame = Trailing(days=days)
+    df = with_totals(with_day(pairs), ["etf_1", "etf_2"], [frame], ["ret_1", "ret_2"], [("ret_1", "ret_2")])
+    corr = frame.correlation("ret_1", "ret_2")
     return df.select("date", "etf_1", "etf_2", corr.alias("correlation_63d")).where(
         F.col("correlation_63d").isNotNull()
     )

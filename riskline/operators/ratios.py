@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.functions.windows import trailing_days
+from riskline.functions.sliding import Trailing, with_totals, without_totals
 from riskline.operators.prices import with_day
 
 RISK_RATIOS_COLUMNS = ("date", "ticker", "sharpe_1yr", "sortino_1yr", "beta_1yr")
@@ -59,13 +59,13 @@ def beta_columns(returns_with_bench: DataFrame, days: int = settings.BETA_DAYS)
     sample variance of the benchmark, both over rows that have a benchmark
     return; NULL under two such rows or at zero variance.
     """
-    df = with_day(returns_with_bench)
-    w = trailing_days(days, "ticker")
-    cov = F.covar_samp("log_return", "bench_return").over(w)
-    var = F.var_samp("bench_return").over(w)
-    return df.withColumn("beta_1yr", F.try_divide(cov, var)).withColumn(
-        "pairs", F.count("bench_return").over(w)
-    )
+    df = with_day(returns_with_bench).withColumns({
+        "_own": F.when(F.col("bench_return").isNotNull(), F.col("log_return")),
+        "_bench": F.when(F.col("log_return").isNotNull(), F.col("bench_return"))})
+    frame = Trailing(days=days)
+    df = with_totals(df, ["ticker"], [frame], ["_own", "_bench"], [("_own", "_bench")])
+    beta = F.try_divide(frame.covariance("_own", "_bench"), frame.covariance("_bench", "_bench"))
+    return without_totals(df.withColumns({"beta_1yr": beta, "pairs": frame.count("_bench")})).drop("_own", "_bench")
 
 
 def rolling_beta(returns: DataFrame, bench: DataFrame, days: int = settings.BETA_DAYS) -> DataFrame:

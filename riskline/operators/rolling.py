@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskline import settings
-from riskline.functions.windows import running_total, trailing_rows
+from riskline.functions.sliding import Trailing, with_totals, without_totals
+from riskline.functions.windows import running_total
 from riskline.operators.prices import with_day
 
 ROLLING_STATS_COLUMNS = (
@@ -31,18 +32,17 @@ def rolling_stats(returns: DataFrame, rows: Sequence[int] = settings.ROLLING_ROW
 
     Frames count rows, not calendar days, and are partial at the start of a
     ticker's history. All frames share the ticker partitioning and the
-    ``day`` ordering, so Spark evaluates them in one window operator.
+    ``day`` ordering, so Spark evaluates them in one window operator, with
+    constant work per row.
     """
-    df = with_day(returns)
-    cols = []
-    for n in rows:
-        w = trailing_rows(n, "ticker")
-        cols += [F.avg("log_return").over(w).alias(f"mean_{n}d"),
-                 F.stddev_samp("log_return").over(w).alias(f"std_{n}d")]
-    wd = trailing_rows(downside_rows, "ticker")
-    cols += [downside_return().alias("downside_return"),
-             F.stddev_samp(downside_return()).over(wd).alias(f"downside_std_{downside_rows}d")]
-    return df.select("*", *cols)
+    frames, downside = {n: Trailing(rows=n) for n in rows}, Trailing(rows=downside_rows)
+    df = with_totals(with_day(returns), ["ticker"], frames.values(), ["log_return"])
+    df = with_totals(df.withColumn("downside_return", downside_return()), ["ticker"], [downside], ["downside_return"])
+    stats = {}
+    for n, frame in frames.items():
+        stats |= {f"mean_{n}d": frame.mean("log_return"), f"std_{n}d": frame.deviation("log_return")}
+    stats[f"downside_std_{downside_rows}d"] = downside.deviation("downside_return")
+    return without_totals(df.withColumns(stats))
 
 
 def annualize(mean: str = "mean_252d", std: str = "std_252d",

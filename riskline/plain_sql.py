@@ -88,9 +88,7 @@ SELECT e.episode, avg(c.correlation_63d) AS mean_correlation, count(c.correlatio
 FROM episodes e LEFT JOIN sector_correlation c ON c.date BETWEEN e.start_date AND e.end_date
 GROUP BY e.episode""")
 PAIR_CORRELATION_SERIES = compose(*_CORRELATION, select="""
-SELECT * FROM sector_correlation
-WHERE etf_1 = (SELECT min(ticker) FROM instruments WHERE role = 'sector')
-  AND etf_2 = (SELECT ticker FROM instruments WHERE role = 'sector' ORDER BY ticker LIMIT 1 OFFSET 1)""")
+SELECT * FROM sector_correlation WHERE etf_1 = 'SXTK' AND etf_2 = 'SXFN'""")
 
 MACRO_OVERLAY = compose(*_OVERLAY, select="SELECT * FROM macro_overlay")
 SECTOR_SUMMARY = compose(*_OVERLAY, SECTOR_SUMMARY_SQL, select="SELECT * FROM sector_summary")

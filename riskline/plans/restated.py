@@ -12,21 +12,22 @@ from riskline.plans.models import RiskModels
 TOLERANCE = 1e-9
 
 
-def first_midnight(landed: DataFrame) -> dt.datetime | None:
+def first_midnight(landed: DataFrame) -> str | None:
     """The midnight after the first landing; None for an empty table."""
-    return landed.agg((F.date_trunc("day", F.min("loaded_at")) + F.expr("INTERVAL 1 DAY")).cast("timestamp_ntz")).first()[0]
+    return landed.agg((F.date_trunc("day", F.min("loaded_at")) + F.expr("INTERVAL 1 DAY")).cast("string")).first()[0]
 
 
-def restated_risk(models: RiskModels, cutoff: dt.datetime | None = None) -> DataFrame:
+def restated_risk(models: RiskModels, cutoff: dt.datetime | str | None = None) -> DataFrame:
     """Value at risk from the rows landed before ``cutoff`` against that from all rows, where they differ.
 
-    By default the cutoff is the midnight after the first landing. Only tickers
+    ``cutoff`` is a time on the session's clock, whatever time zone the machine is in. By
+    default it is the midnight after the first landing. Only tickers
     with rows landed since then can change, so the others are left out before
     any price is curated.
     """
     landed = models.landed_prices
     cutoff = cutoff or first_midnight(landed)
-    early = F.coalesce(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    early = F.coalesce(F.col("loaded_at") < F.lit(cutoff and str(cutoff)).cast("timestamp_ntz"), F.lit(False))
     touched = landed.join(landed.where(~early).select("ticker").distinct(), "ticker", "left_semi").select(landed.columns)
 
     def risk(rows: DataFrame, side: str) -> DataFrame:

@@ -37,6 +37,9 @@ MARKET_ROLES = (ROLE_BENCHMARK, ROLE_TREASURY, ROLE_RISK_FREE)
 
 UNKNOWN_SECTOR = "Unknown"
 
+# The technology and the financials fund, whose correlation is shown unless others are asked for.
+CORRELATION_PAIR = ("SXTK", "SXFN")
+
 # Regime labels, in the order the rules are tried.
 REGIME_RECESSION = "Recession"
 REGIME_INFLATION_SHOCK = "Inflation Shock"

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import os
+import time
 
 import duckdb
 import pytest
 
 from riskline import jobs, plain_sql
+from riskline.plans.restated import first_midnight
 from riskline.operators.regimes import regime_spells
 from riskline.sources.feed import load_price_feed
 from riskline.sources.files import write_macro_series
@@ -78,3 +80,14 @@ def test_models_are_readable_by_name_and_republished_in_full(spark, data_root, s
     assert {tuple(r) for r in jobs.publish_models(spark, folder, scratch).collect()} == first
     assert len(first) == 11 and {kind for _, kind, _ in first} == {"view", "table"}
     assert spark.sql("SELECT count(*) FROM mart_var_cvar").first()[0] == jobs.var_cvar(spark, folder).count()
+
+
+def test_the_first_midnight_does_not_depend_on_the_machine(spark, monkeypatch):
+    landed = spark.sql("SELECT timestamp_ntz'2024-03-05 07:30:00' AS loaded_at")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert first_midnight(landed) == "2024-03-06 00:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
