@@ -7,8 +7,8 @@ before the frame. Running sums cost one addition per row whatever the frame's le
 
 Differences of floating-point sums lose digits and would turn the zero deviation of
 a constant series into a small positive one. So values are counted in units of 1e-15
-as decimals, and sums of values and of their products are exact. A frame whose products add
-up to 1,000 or more is out of these decimals' range and gives NULL, as does one with a value
+as whole numbers, and sums of values and of their products are exact. A frame whose products add
+up to 1,000 or more is out of their range and gives NULL, as does one with a value
 that isn't finite; for daily log returns that takes a price that grows a billionfold in a day.
 """
 
@@ -22,15 +22,14 @@ from pyspark.sql import functions as F
 
 from riskline.functions.windows import by_key
 
-# The digits are chosen so that Spark computes ``_spread`` without rounding before its last step.
-VALUE = "decimal(18,15)"
-PRODUCT = "decimal(33,30)"
-PRODUCT_TOTAL = "decimal(37,30)"
+#: Values are counted in these units, up to ``LARGEST``.
+UNIT = 1e-15
+LARGEST = 1000
+# The digits are chosen so that Spark computes ``_spread`` without rounding.
+VALUE = "decimal(18,0)"
+PRODUCT = "decimal(33,0)"
+PRODUCT_TOTAL = "decimal(37,0)"
 COUNT = "decimal(4,0)"
-#: Stands for values that have no exact form; its square takes every frame that holds it out of range.
-UNKNOWN = 999
-
-
 
 
 class Trailing(NamedTuple):
@@ -47,21 +46,22 @@ class Trailing(NamedTuple):
         start = Window.unboundedPreceding
         return order.rowsBetween(start, -self.rows) if self.rows else order.rangeBetween(start, -self.days - 1)
 
-    def _total(self, *columns: str, kept: str) -> Column:
+    def _sum(self, *columns: str) -> Column:
         until, before = F.col(_name("sum", *columns)), F.col(_name("sum", *columns, frame=self))
-        return (until - F.coalesce(before, F.lit(0).cast("decimal(1,0)"))).try_cast(kept)
+        return until - F.coalesce(before, F.lit(0).cast("decimal(1,0)" if len(columns) > 1 else "bigint"))
 
     def _spread(self, a: str, b: str) -> Column:
         """``n * sum(ab) - sum(a) * sum(b)``: exact, and only then a double."""
-        sums = self._total(a, kept=VALUE) * self._total(b, kept=VALUE)
-        return (self.count(a).try_cast(COUNT) * self._total(a, b, kept=PRODUCT) - sums).cast("double")
+        sums = self._sum(a).try_cast(VALUE) * self._sum(b).try_cast(VALUE)
+        products = self.count(a).try_cast(COUNT) * self._sum(a, b).try_cast(PRODUCT)
+        return (products - sums).cast("double") * UNIT**2
 
     def count(self, value: str) -> Column:
         return F.col(_name("count", value)) - F.col(_name("count", value, frame=self))
 
     def mean(self, value: str) -> Column:
-        total = F.when(self._total(value, value, kept=PRODUCT).isNotNull(), self._total(value, kept=VALUE).cast("double"))
-        return F.try_divide(total, self.count(value))
+        known = self._sum(value, value).try_cast(PRODUCT).isNotNull()
+        return F.when(known, F.try_divide(self._sum(value) * F.lit(UNIT), self.count(value)))
 
     def covariance(self, a: str, b: str) -> Column:
         """NULL for fewer than two rows."""
@@ -88,9 +88,11 @@ def with_totals(df: DataFrame, keys: Iterable[str], frames: Iterable[Trailing],
     """
     columns, order = list(columns), by_key(*keys)
     pairs = [*zip(columns, columns, strict=True), *pairs]
-    df = df.withColumns({_name("exact", c): F.when(F.col(c).isNotNull(), F.coalesce(
-        F.col(c).try_cast(VALUE), F.lit(UNKNOWN).cast(VALUE))) for c in columns})
-    df = df.withColumns({_name("exact", a, b): F.col(_name("exact", a)) * F.col(_name("exact", b)) for a, b in pairs})
+    # A value that is too large or not finite takes every frame that holds it out of range.
+    df = df.withColumns({_name("exact", c): F.when(F.abs(c) < LARGEST, F.round(F.col(c) / UNIT)).when(
+        F.col(c).isNotNull(), LARGEST / UNIT - 1000).cast("bigint") for c in columns})
+    df = df.withColumns({_name("exact", a, b): F.col(_name("exact", a)).cast(VALUE) * F.col(_name("exact", b)).cast(VALUE)
+                         for a, b in pairs})
     until = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {}
     for frame, window in [(None, until), *((f, f.before(order)) for f in frames)]:
