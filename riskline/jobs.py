@@ -233,8 +233,11 @@ def var_by_regime(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_models(spark: SparkSession, root: str) -> RiskModels:
     """Models for jobs that read several marts: the staged panel and the risk
-    panel are checkpointed once and every mart is derived from them."""
-    return models(spark, root).materialize("staged", "panel")
+    panel are stored once and every mart is derived from them."""
+    found = models(spark, root)
+    found.store("staged")
+    found.store("panel")
+    return found
 
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -309,7 +312,7 @@ def benchmark_beta_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_tests(spark: SparkSession, root: str) -> DataFrame:
-    return quality.mart_tests(shared_models(spark, root).model_tables())
+    return shared_models(spark, root).run_tests()
 
 
 # Files and named tables.

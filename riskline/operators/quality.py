@@ -9,8 +9,6 @@ aggregate over a tagged union, so they run as one job with no join. Only
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -188,11 +186,6 @@ def overlay_missing_regime(returns: DataFrame, regimes: DataFrame) -> DataFrame:
     return returns.join(F.broadcast(dates), "date", "left_anti").select("date", "ticker")
 
 
-def overlay_rows_missing_regime(overlay: DataFrame) -> DataFrame:
-    """The same check on a built overlay table."""
-    return overlay.where(F.col("regime_label").isNull()).select("date", "ticker")
-
-
 def summary_unique_check(summary: DataFrame) -> DataFrame:
     """Tickers that occur more than once in the latest-day summary."""
     return summary.where(F.col("ticker").isNotNull()).groupBy("ticker").agg(
@@ -221,11 +214,6 @@ def var_sign_check(tail: DataFrame) -> DataFrame:
     return tail.where((F.col("var_95") > 0) | (F.col("var_99") > 0)).select("date", "ticker", "var_95", "var_99")
 
 
-def positive_var_95_count(tail: DataFrame) -> DataFrame:
-    """How many rows have a positive 95% value at risk."""
-    return tail.agg(F.count_if(F.col("var_95") > 0).cast("bigint").alias("n"))
-
-
 def benchmark_beta_check(ratios: DataFrame, instruments: DataFrame,
                          role: str = settings.ROLE_BENCHMARK) -> DataFrame:
     """Mean beta of the benchmark against itself; 1 when the data is sound."""
@@ -234,58 +222,6 @@ def benchmark_beta_check(ratios: DataFrame, instruments: DataFrame,
     return rows.agg(F.avg("beta_1yr").alias("mean_beta"))
 
 
-def _not_null(df: DataFrame, model: str, *columns: str) -> list[tuple[str, str, object]]:
-    return [("not_null", f"{model}.{c}", F.count_if(F.col(c).isNull())) for c in columns]
-
-
-def mart_tests(models: Mapping[str, DataFrame], low: float = settings.BETA_LOW,
-               high: float = settings.BETA_HIGH) -> DataFrame:
-    """Run the declared model tests and count each test's failing rows.
-
-    Tests on the same model are evaluated together in one aggregate, so each
-    model is scanned once. ``models`` maps model names (``stg_prices``,
-    ``stg_macro``, ``daily_returns``, ``rolling_stats``, ``macro_regimes``,
-    ``var_cvar``, ``risk_ratios``, ``sector_correlation``, ``macro_overlay``,
-    ``sector_summary``) to their tables; tests of absent models are skipped.
-    """
-    specs: dict[str, list[tuple[str, str, object]]] = {
-        "stg_prices": _not_null(None, "stg_prices", "date", "ticker"),
-        "stg_macro": _not_null(None, "stg_macro", "date"),
-        "daily_returns": _not_null(None, "daily_returns", "date", "ticker"),
-        "rolling_stats": _not_null(None, "rolling_stats", "date"),
-        "macro_regimes": [("accepted_values", "macro_regimes.regime_label",
-                           F.count_if(F.col("regime_label").isNotNull()
-                                      & ~F.col("regime_label").isin(list(settings.REGIME_LABELS))))],
-        "var_cvar": _not_null(None, "var_cvar", "date", "ticker") + [
-            ("var_negative", "var_cvar.var_95", F.count_if((F.col("var_95") > 0) | (F.col("var_99") > 0)))],
-        "risk_ratios": _not_null(None, "risk_ratios", "date", "ticker") + [
-            ("beta_range", "risk_ratios.beta_1yr", F.count_if((F.col("beta_1yr") < low) | (F.col("beta_1yr") > high))),
-            ("ratios_defined", "risk_ratios.sharpe_1yr",
-             F.count_if(F.col("sharpe_1yr").isNull() | F.col("sortino_1yr").isNull()))],
-        "sector_correlation": _not_null(None, "sector_correlation", "correlation_63d"),
-        "macro_overlay": _not_null(None, "macro_overlay", "regime_label"),
-        "sector_summary": _not_null(None, "sector_summary", "ticker"),
-    }
-    parts = []
-    for model, tests in specs.items():
-        if model not in models:
-            continue
-        df = models[model]
-        aggs = [expr.cast("bigint").alias(f"_t{i}") for i, (_, _, expr) in enumerate(tests)]
-        agg = df.agg(*aggs)
-        rows = [F.struct(F.lit(t).alias("test"), F.lit(target).alias("target"), F.col(f"_t{i}").alias("failures"))
-                for i, (t, target, _) in enumerate(tests)]
-        parts.append(agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
-        if model == "sector_summary":
-            dup = summary_unique_check(df).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
-            parts.append(dup.select(F.lit("unique").alias("test"),
-                                    F.lit("sector_summary.ticker").alias("target"), "failures"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 GATE_REPORT_SQL = """
 gate AS (
   SELECT 'missing_close' AS "check", CAST(count(*) FILTER (WHERE close IS NULL) AS VARCHAR) AS observed,

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from riskline import settings
 from riskline.operators import correlation, curate, drawdown, macro, prices, quality, ratios, reports, rolling, tail
-from riskline.operators.ratios import RISK_RATIOS_COLUMNS, ROLLING_BETA_COLUMNS
+from riskline.operators.model_tests import Measured, measure, report, without_saving
+from riskline.operators.ratios import RISK_RATIOS_COLUMNS, ROLLING_BETA_COLUMNS, attach_by_date
 from riskline.plans.panel import latest_slice, overlay_from_panel, pin_partitions, risk_panel
+from riskline.session import scratch_path
 from riskline.sources import landing
 from riskline.sources.tables import Tables
 
@@ -24,6 +26,14 @@ from riskline.sources.tables import Tables
 PANEL_HELPER_COLUMNS = ("close", "volume", "rolling_peak", "rf_annual", "bench_return")
 
 
+#: Models whose rows are in a stored one, each with the condition that picks them.
+HOLDS = {
+    "staged": {"stg_prices": "true"},
+    "panel": {"daily_returns": "true", "rolling_stats": "true", "var_cvar": "true", "risk_ratios": "passes_volatility",
+              "macro_overlay": "true"},
+}
+
+
 class RiskModels:
     """Lazy staging, intermediate and mart tables over one set of inputs."""
 
@@ -35,6 +45,7 @@ class RiskModels:
         self.tables = tables
         self.spark = tables.spark
         self._given = dict(given or {})
+        self.failures: dict[tuple[str, str], int] = {}
 
     def _stored(self, name: str) -> DataFrame | None:
         return self._given.get(name)
@@ -133,7 +144,8 @@ class RiskModels:
     # Marts.
     @cached_property
     def panel(self) -> DataFrame:
-        return risk_panel(self.staged, self.risk_free, self.benchmark)
+        given = self._stored("panel")
+        return given if given is not None else risk_panel(self.staged, self.risk_free, self.benchmark)
 
     @cached_property
     def var_cvar(self) -> DataFrame:
@@ -194,23 +206,30 @@ class RiskModels:
             "drawdown_pct", "regime_label",
         )
 
-    def materialize(self, *names: str) -> RiskModels:
-        """Replace the named models by reliable checkpoints of themselves.
+    def store(self, name: str, path: str | None = None) -> Measured:
+        """Write a model that others derive from, and read it from there from now on.
 
-        For jobs that read several marts at once: each checkpointed model is
-        computed once, written to the shared checkpoint folder and read back,
-        which also cuts its lineage so a lost executor recomputes nothing
-        upstream of it.
+        For jobs that read several marts at once: the model is computed once, later steps read
+        only the columns they need, and a lost executor recomputes nothing upstream of it. The model
+        tests of all tables that are a selection of its rows and columns are measured on the way.
         """
-        for name in names:
-            df = getattr(self, name)
-            if name == "panel":
-                # Helper columns no mart reads are not worth writing.
-                df = df.drop(*PANEL_HELPER_COLUMNS)
-            df = df.checkpoint(eager=True)
-            self._given[name] = df
-            self.__dict__[name] = df
-        return self
+        df = getattr(self, name)
+        if name == "panel":
+            # Helper columns no mart reads are not worth writing.
+            df = attach_by_date(df.drop(*PANEL_HELPER_COLUMNS), self.regimes.select("date", "regime_label"))
+        path = path or scratch_path(self.spark, name)
+        measured = measure(df, HOLDS.get(name, {}), lambda table: table.write.mode("overwrite").parquet(path))
+        self._given[name] = self.__dict__[name] = self.spark.read.schema(df.schema).parquet(path)
+        self.failures |= measured.failures
+        return measured
+
+    def run_tests(self) -> DataFrame:
+        """Failing rows of every model test: those measured when a table was stored, and the rest now."""
+        rest = {name: df for name, df in self.model_tables().items()
+                if not any(target.startswith(f"{name}.") for _, target in self.failures)}
+        for name, df in rest.items():
+            self.failures |= measure(df, {name: "true"}, without_saving).failures
+        return report(self.spark, self.failures)
 
     def marts(self) -> dict[str, DataFrame]:
         """The six published marts, by export name."""
@@ -242,9 +261,3 @@ class RiskModels:
         return quality.quality_gate(self.spark, self.landed_prices, self.landed_macro,
                                     self.tables.instruments, self.tables.macro_series,
                                     enforce=enforce, report_path=report_path)
-
-
-def published(df: DataFrame, columns) -> DataFrame:
-    """Project a model to its published columns (dropping helper columns)."""
-    return df.select(*columns)
-

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskline.operators import curate, prices, quality, rolling
 from riskline.operators.curate import CURATED_COLUMNS
+from riskline.operators.model_tests import measure, report
 from riskline.plans.models import RiskModels
 from riskline.session import scratch_path
 from riskline.sources import files, landing
@@ -32,6 +33,11 @@ log = logging.getLogger(__name__)
 STEPS = ("land", "gate", "upsert", "staging", "intermediate", "marts", "export")
 
 
+#: The model whose tests apply to each mart.
+MART_MODELS = {"mart_var_cvar": "var_cvar", "mart_risk_ratios": "risk_ratios", "mart_correlation": "sector_correlation",
+               "mart_macro_overlay": "macro_overlay", "mart_sector_summary": "sector_summary"}
+
+
 class RefreshStopped(RuntimeError):
     """Raised inside a refresh when the gate fails under ``enforce``."""
 
@@ -59,6 +65,7 @@ class DailyRefresh:
         self.export_dir = export_dir
         self.enforce = enforce
         self.stop_after = stop_after
+        self.failures: dict[tuple[str, str], int] = {}
 
     def table(self, name: str) -> str:
         return os.path.join(self.warehouse, name)
@@ -98,8 +105,9 @@ class DailyRefresh:
     def _mark(self, step: str) -> None:
         self.spark.createDataFrame([(step,)], "step string").write.mode("overwrite").json(self.marker(step))
 
-    def write(self, df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.table(name))
+    def write(self, df: DataFrame, name: str, model: str = "") -> None:
+        """Replace a stored table in full; the tests of its model are measured on the way."""
+        self.failures |= measure(df, {model: "true"}, lambda table: table.write.mode("overwrite").parquet(self.table(name))).failures
 
     def read(self, name: str) -> DataFrame:
         if name == "curated_prices":
@@ -116,12 +124,13 @@ class DailyRefresh:
                 given[model] = self.read(name)
         return RiskModels(self.tables, given)
 
-    def run_tests(self, layer: str, models: dict[str, DataFrame]) -> None:
-        """Run the layer's model tests and store their failure counts."""
-        results = quality.mart_tests(models)
-        self.write(results, f"model_tests/{layer}")
-        for r in self.read(f"model_tests/{layer}").where(F.col("failures") > 0).collect():
-            log.warning("model test %s on %s: %d failing rows", r["test"], r["target"], r["failures"])
+    def store_tests(self, layer: str) -> None:
+        """Store the failure counts of the layer's model tests."""
+        for (test, target), failures in self.failures.items():
+            if failures:
+                log.warning("model test %s on %s: %d failing rows", test, target, failures)
+        found, self.failures = report(self.spark, self.failures), {}
+        self.write(found, f"model_tests/{layer}")
 
     # Steps.
     def land(self) -> None:
@@ -154,37 +163,24 @@ class DailyRefresh:
     def staging(self) -> None:
         m = self.stored_models()
         self.write(prices.stg_prices(m.curated, self.tables.instruments).select(*prices.STG_PRICES_COLUMNS),
-                   "stg_prices")
-        self.write(m.stg_macro.orderBy("date"), "stg_macro")
-        s = self.stored_models()
-        self.run_tests("staging", {"stg_prices": s.staged, "stg_macro": s.stg_macro})
+                   "stg_prices", "stg_prices")
+        self.write(m.stg_macro.orderBy("date"), "stg_macro", "stg_macro")
+        self.store_tests("staging")
 
     def intermediate(self) -> None:
         m = self.stored_models()
-        self.write(prices.daily_returns(m.staged).select(*prices.DAILY_RETURNS_COLUMNS), "daily_returns")
-        s = self.stored_models()
-        self.write(rolling.rolling_stats(s.returns).select(*rolling.ROLLING_STATS_COLUMNS), "rolling_stats")
-        self.write(s.regimes, "macro_regimes")
+        self.write(prices.daily_returns(m.staged).select(*prices.DAILY_RETURNS_COLUMNS), "daily_returns", "daily_returns")
         s = self.stored_models()
-        self.run_tests("intermediate", {"daily_returns": s.returns, "rolling_stats": s.rolling,
-                                        "macro_regimes": s.regimes})
+        self.write(rolling.rolling_stats(s.returns).select(*rolling.ROLLING_STATS_COLUMNS), "rolling_stats", "rolling_stats")
+        self.write(s.regimes, "macro_regimes", "macro_regimes")
+        self.store_tests("intermediate")
 
     def marts(self) -> None:
         m = self.stored_models()
-        marts = m.marts()
-        for name in ("mart_var_cvar", "mart_risk_ratios", "mart_drawdown", "mart_correlation",
-                     "mart_macro_overlay"):
-            self.write(marts[name], name)
-        # The summary reads the stored overlay rather than recomputing it.
-        overlay = self.read("mart_macro_overlay")
-        from riskline.operators.reports import sector_summary
-        self.write(sector_summary(overlay, self.tables.instruments), "mart_sector_summary")
-        self.run_tests("marts", {
-            "var_cvar": self.read("mart_var_cvar"), "risk_ratios": self.read("mart_risk_ratios"),
-            "sector_correlation": self.read("mart_correlation"),
-            "macro_overlay": self.read("mart_macro_overlay"),
-            "sector_summary": self.read("mart_sector_summary"),
-        })
+        m.store("panel", self.table("risk_panel"))
+        for name, mart in m.marts().items():
+            self.write(mart, name, MART_MODELS.get(name, name))
+        self.store_tests("marts")
 
     def export(self) -> None:
         from riskline import settings

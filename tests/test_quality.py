@@ -57,7 +57,6 @@ def test_model_checks(spark):
     tail = spark.createDataFrame([(D, "A", -0.1, 0.01), (D, "B", -0.1, -0.2)],
                                  "date date, ticker string, var_95 double, var_99 double")
     assert quality.var_sign_check(tail).count() == 1
-    assert quality.positive_var_95_count(tail).first()["n"] == 0
 
 
 def test_price_key_duplicates(spark):
@@ -67,14 +66,6 @@ def test_price_key_duplicates(spark):
     assert got == {"A": (2, 1), "B": (2, 2), "C": (2, 0)}
 
 
-def test_mart_tests_report_every_test(spark):
-    df = spark.createDataFrame([(D, "A", None)], "date date, ticker string, regime_label string")
-    out = quality.mart_tests({"macro_overlay": df, "stg_prices": df.select("date", "ticker")})
-    got = {(r["test"], r["target"]): r["failures"] for r in out.collect()}
-    assert got == {("not_null", "macro_overlay.regime_label"): 1, ("not_null", "stg_prices.date"): 0,
-                   ("not_null", "stg_prices.ticker"): 0}
-
-
 def test_approx_ticker_count_within_five_percent(spark):
     df = spark.range(5000).select(F.concat(F.lit("T"), F.col("id") % 1200).alias("ticker"))
     est = quality.approx_ticker_count(df).first()["approx_tickers"]
