@@ -1,11 +1,7 @@
 """Column expressions and window specifications shared by the operators."""
 
 from riskline.functions.dates import day_number, parse_iso_date
-from riskline.functions.stats import (
-    interpolated_quantile,
-    safe_ratio,
-    tail_mean,
-)
+from riskline.functions.sliding import Trailing, with_totals, without_totals
 from riskline.functions.windows import (
     by_key,
     calendar_order,
@@ -15,14 +11,14 @@ from riskline.functions.windows import (
 )
 
 __all__ = [
+    "Trailing",
     "by_key",
     "calendar_order",
     "day_number",
-    "interpolated_quantile",
     "parse_iso_date",
     "running_total",
-    "safe_ratio",
-    "tail_mean",
     "trailing_days",
     "trailing_rows",
+    "with_totals",
+    "without_totals",
 ]

@@ -6,19 +6,20 @@ from 365 days before to the day itself. Value at risk is the interpolated
 expected shortfall is the mean of the window's returns at or below that
 day's value at risk.
 
-Both come from one sorted array per row, built by a ``RANGE`` window rather
-than a self-join: the window runs on the ticker partitioning with no join
-and no intermediate pair rows, and the array (at most one value per
-calendar day in the frame) never leaves the task.
+A window's values differ from row to row by a few, but Spark's window functions collect and
+sort them anew for each row, boxed as objects. Here each ticker's history, at most one row per
+calendar day, goes to numpy as a whole, where many windows are sorted at once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskline import settings
-from riskline.functions.stats import bind, interpolated_quantile, tail_mean
 from riskline.functions.windows import trailing_days
 from riskline.operators.prices import with_day
 
@@ -31,33 +32,56 @@ def value_at_risk_columns(returns: DataFrame, days: int = settings.TAIL_DAYS,
                           shortfall: bool = True) -> DataFrame:
     """Add ``var_95``, ``var_99`` and, with ``shortfall``, ``cvar_95``, ``cvar_99``.
 
-    The window's sorted array is bound once per row and every statistic is
-    read from that binding, so each row sorts its window exactly once no
-    matter how the optimizer later moves filters over these columns.
+    All columns of ``returns`` pass through the tickers' groups, so select those that are needed before.
     """
     df = with_day(returns)
-    window = trailing_days(days, "ticker")
-    sorted_window = F.sort_array(F.collect_list("log_return").over(window))
-    p95, p99 = tails
+    names = ["var_95", "var_99"] + (["cvar_95", "cvar_99"] if shortfall else [])
+    schema = T.StructType([*df.schema, *(T.StructField(name, T.DoubleType()) for name in names)])
 
-    def stats(xs):
-        v95 = F.least(interpolated_quantile(xs, p95), F.lit(0.0))
-        v99 = F.least(interpolated_quantile(xs, p99), F.lit(0.0))
-        if not shortfall:
-            return F.struct(v95.alias("var_95"), v99.alias("var_99"))
-        return bind(F.struct(v95.alias("v95"), v99.alias("v99")), lambda v: F.struct(
-            v["v95"].alias("var_95"), v["v99"].alias("var_99"),
-            tail_mean(xs, v["v95"]).alias("cvar_95"), tail_mean(xs, v["v99"]).alias("cvar_99")))
+    def add(history: pa.Table) -> pa.Table:
+        history = history.sort_by("day")
+        found = tail_statistics(history["day"].to_numpy(), history["log_return"].to_numpy(), days, tails)
+        for name, values in zip(names, found):
+            history = history.append_column(name, pa.array(values, from_pandas=True))
+        return history
 
-    df = df.withColumn("_tail", bind(sorted_window, stats))
-    names = ["var_95", "var_99"] + (["cvar_95", "cvar_99"] if shortfall else [])
-    return df.select(*[c for c in df.columns if c != "_tail"], *[F.col(f"_tail.{n}").alias(n) for n in names])
+    return df.groupBy("ticker").applyInArrow(add, schema)
+
+
+def tail_statistics(day: np.ndarray, values: np.ndarray, days: int, tails: tuple[float, float],
+                    block: int = 4096) -> list[np.ndarray]:
+    """Value at risk and then shortfall at each level, for each day of one ascending series.
+
+    Days without a value (NaN) are in no window. NaN is also returned where a window is empty, and as
+    the shortfall where no return is at or below the value at risk.
+    """
+    known = ~np.isnan(values)
+    first, end = np.searchsorted(day[known], day - days), np.searchsorted(day[known], day, "right")
+    values = np.append(values[known], np.nan)
+    place = np.arange(int((end - first).max(initial=1)))
+    parts = []
+    for a in range(0, len(day), block):
+        size = (end - first)[a:a + block, None]
+        window = values[np.minimum(first[a:a + block, None] + place, len(values) - 1)]
+        window = np.sort(np.where(place < size, window, np.nan), axis=1)  # NaN comes last
+        risk, shortfall = [], []
+        for p in tails:
+            h = p * np.maximum(size - 1, 0)
+            low, high = (np.take_along_axis(window, f(h).astype(int), 1) for f in (np.floor, np.ceil))
+            var = np.minimum(low + (h - np.floor(h)) * (high - low), 0.0)
+            tail = window <= var
+            count = tail.sum(axis=1)
+            risk.append(var[:, 0])
+            shortfall.append(np.where(count > 0, np.where(tail, window, 0.0).sum(axis=1) / np.maximum(count, 1), np.nan))
+        parts.append(risk + shortfall)
+    return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 
 def var_cvar(returns: DataFrame, days: int = settings.TAIL_DAYS,
              tails: tuple[float, float] = (settings.TAIL_95, settings.TAIL_99)) -> DataFrame:
     """One-year historical VaR and expected shortfall per ticker and day."""
-    return value_at_risk_columns(returns, days, tails).select(*VAR_CVAR_COLUMNS)
+    needed = with_day(returns).select("date", "ticker", "day", "log_return")
+    return value_at_risk_columns(needed, days, tails).select(*VAR_CVAR_COLUMNS)
 
 
 def approx_var(returns: DataFrame, days: int = settings.TAIL_DAYS,

@@ -17,7 +17,7 @@ from riskline import settings
 from riskline.operators import correlation, curate, drawdown, macro, prices, quality, ratios, reports, rolling, tail
 from riskline.operators.model_tests import Measured, measure, report, without_saving
 from riskline.operators.ratios import RISK_RATIOS_COLUMNS, ROLLING_BETA_COLUMNS, attach_by_date
-from riskline.plans.panel import latest_slice, overlay_from_panel, pin_partitions, risk_panel
+from riskline.plans.panel import latest_slice, overlay_from_panel, pin_partitions, ratio_panel, risk_panel
 from riskline.session import scratch_path
 from riskline.sources import landing
 from riskline.sources.tables import Tables
@@ -147,6 +147,11 @@ class RiskModels:
         given = self._stored("panel")
         return given if given is not None else risk_panel(self.staged, self.risk_free, self.benchmark)
 
+    @cached_property
+    def ratio_panel(self) -> DataFrame:
+        """The panel for readers of ratios and beta: tail risk is left out unless it is stored anyway."""
+        return self.panel if "panel" in self._given else ratio_panel(self.staged, self.risk_free, self.benchmark)
+
     @cached_property
     def var_cvar(self) -> DataFrame:
         if "panel" in self._given:
@@ -155,11 +160,11 @@ class RiskModels:
 
     @cached_property
     def risk_ratios(self) -> DataFrame:
-        return self.panel.where(F.col("passes_volatility")).select(*RISK_RATIOS_COLUMNS)
+        return self.ratio_panel.where(F.col("passes_volatility")).select(*RISK_RATIOS_COLUMNS)
 
     @cached_property
     def rolling_beta(self) -> DataFrame:
-        return self.panel.select(*ROLLING_BETA_COLUMNS)
+        return self.ratio_panel.select(*ROLLING_BETA_COLUMNS)
 
     @cached_property
     def drawdown(self) -> DataFrame:

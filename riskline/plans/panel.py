@@ -44,7 +44,12 @@ def pin_partitions(df: DataFrame, *keys: str) -> DataFrame:
 
 
 def risk_panel(staged: DataFrame, rf: DataFrame, bench: DataFrame) -> DataFrame:
-    """Every return row with drawdown, rolling stats, VaR/CVaR, beta and ratios.
+    """Every return row with the columns of ``ratio_panel``, value at risk and shortfall."""
+    return value_at_risk_columns(ratio_panel(staged, rf, bench))
+
+
+def ratio_panel(staged: DataFrame, rf: DataFrame, bench: DataFrame) -> DataFrame:
+    """Every return row with drawdown, rolling stats, beta and ratios.
 
     ``staged`` is the staged price panel with its ``day`` column; ``rf`` and
     ``bench`` are the per-date risk-free rate and benchmark return. Drawdown
@@ -55,7 +60,6 @@ def risk_panel(staged: DataFrame, rf: DataFrame, bench: DataFrame) -> DataFrame:
     dd = drawdown_columns(staged)
     ret = dd.where(F.col("log_return").isNotNull())
     ret = rolling_stats(ret)
-    ret = value_at_risk_columns(ret)
     ret = beta_columns(attach_by_date(attach_by_date(ret, rf), bench))
     ret = ratio_columns(ret)
     return ret.withColumn(
