@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from riskline.llm.common import map_texts, text_slices
-from riskline.llm.token_counts import counter
+from riskline.llm.common import stored, text_slices
 from riskline.llm.tokens import default_tokenizer, encoder
 
 
@@ -62,7 +61,7 @@ def write_file(uri: str, name: str, data: bytes) -> None:
 
 
 def write_shards(docs: DataFrame, folder: str, key: int = 0, tokenizer: str | None = None,
-                 length: int = 2048, end_id: int = 49407, per_shard: int = 2048,
+                 length: int = 2048, end_id: int = 49407, per_shard: int = 2048, per_task: int = 8,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Write all documents as fixed-length sequences in the order of training.
 
@@ -70,25 +69,21 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, tokenizer: str | No
     of ``length``; the last one is filled up with ``end_id``. A keyed permutation
     of all sequence numbers gives every sequence its slot. Shard ``k`` holds slots
     ``k * per_shard`` onwards, each at a fixed stride, as unsigned 16-bit ids (32-bit
-    for larger vocabularies). ``folder`` must be new and shared by all executors.
+    for larger vocabularies). A task writes up to ``per_task`` neighbouring shards, one
+    after the other. ``folder`` must be new and shared by all executors.
 
     Returns the stored index: ``slot``, ``shard``, ``byte_offset``, ``n_tokens`` (without
     filling), ``ids_crc32`` and ``doc_ids``, the documents in the sequence. Null and
-    empty texts give just their end id; an empty table gives no shard. A first pass
-    counts tokens, as slots depend on the number of all sequences; ``docs`` must
-    be a stored table, so that both passes see the same partitions.
+    empty texts give just their end id; an empty table gives no shard. Slots depend on
+    the number of all sequences, so these are stored, compressed, before they get
+    their slots: texts are read and tokenized once.
     """
     spark, path = docs.sparkSession, tokenizer or default_tokenizer()
-    counted = map_texts(docs, [], text_column, "n long", lambda texts: [counter(path).count(texts) + 1])
-    sizes = {r.part: -(-r.n // length) for r in
-             counted.groupBy(F.spark_partition_id().alias("part")).agg(F.sum("n").alias("n")).collect()}
-    total = sum(sizes.values())
-    before = dict(zip(sorted(sizes), np.cumsum([0, *(sizes[p] for p in sorted(sizes))]).tolist(), strict=False))
     kind = np.dtype("<u2") if end_id < 65536 and path.endswith("_49k.json") else np.dtype("<u4")
     stride = length * kind.itemsize
-    row = T.StructType([*T.StructType.fromDDL("shard int, slot long, n_tokens long, ids binary"),
-                        T.StructField("doc_ids", T.ArrayType(docs.schema[id_column].dataType))])
-    cut = to_arrow_schema(row)
+    names = T.StructField("doc_ids", T.ArrayType(docs.schema[id_column].dataType))
+    cut = T.StructType([*T.StructType.fromDDL("part int, number long, n_tokens long, ids_crc32 long, ids binary"), names])
+    cut_arrow = to_arrow_schema(cut)
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -98,18 +93,15 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, tokenizer: str | No
             """``owners``: where each document starts, in order."""
             nonlocal done
             n = len(ids) // length
-            slots = permute(np.arange(done, done + n) + before[part], total, key)
-            done += n
-            if done > sizes[part]:
-                raise ValueError("the documents changed between two reads; write them to a table first")
             starts = np.array([s for s, _ in owners])
             first = np.searchsorted(starts, np.arange(n) * length, "right") - 1
             last = np.searchsorted(starts, np.arange(1, n + 1) * length, "left")
-            names = [o for _, o in owners]
+            own, rows = [o for _, o in owners], [ids[i * length:(i + 1) * length].tobytes() for i in range(n)]
+            done += n
             return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip((
-                slots // per_shard, slots, [length] * (n - 1) + [length - filled] if n else [],
-                [ids[i * length:(i + 1) * length].tobytes() for i in range(n)],
-                [names[a:b] for a, b in zip(first, last, strict=True)]), cut, strict=True)], schema=cut)
+                [part] * n, range(done - n, done), [length] * (n - 1) + [length - filled] if n else [],
+                map(zlib.crc32, rows), [pa.compress(x, "zstd", asbytes=True) for x in rows],
+                [own[a:b] for a, b in zip(first, last, strict=True)]), cut_arrow, strict=True)], schema=cut_arrow)
 
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
@@ -127,26 +119,47 @@ def write_shards(docs: DataFrame, folder: str, key: int = 0, tokenizer: str | No
             missing = length - len(rest)
             yield emit(np.append(rest, np.full(missing, end_id, kind)), open_docs, missing)
 
-    index = T.StructType([*T.StructType.fromDDL("slot long, shard int, byte_offset long, n_tokens long, ids_crc32 long"),
-                          row["doc_ids"]])
+    cuts = stored(docs.select(id_column, F.col(text_column).cast("string").alias("__text")).mapInArrow(sequences, cut),
+                  "sequences")
+    sizes = {r.part: r.n for r in cuts.groupBy("part").agg(F.count("*").alias("n")).collect()}
+    total = sum(sizes.values())
+    before = np.zeros(max(sizes, default=0) + 1, np.int64)
+    for part, n in sizes.items():
+        before[part] = n
+    before = np.cumsum(before) - before
+    placed = T.StructType([*T.StructType.fromDDL("task int, slot long"), *cut.fields[2:]])
+    placed_arrow = to_arrow_schema(placed)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = permute(before[batch.column(0).to_numpy()] + batch.column(1).to_numpy(), total, key)
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(
+                (pa.array(slots // (per_shard * per_task)), pa.array(slots), *batch.columns[2:]), placed_arrow,
+                strict=True)], schema=placed_arrow)
+
+    index = T.StructType([*T.StructType.fromDDL("slot long, shard int, byte_offset long, n_tokens long, ids_crc32 long"), names])
     listed = to_arrow_schema(index)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task gets one shard's sequences in slot order."""
-        data, shard = [], None
+        """A task gets the sequences of its shards in slot order, and holds one shard at a time."""
+        data, open_shard = [], None
         for batch in batches:
-            ids, slots = batch.column(3).to_pylist(), batch.column(1).to_numpy()
-            shard = batch.column(0)[0].as_py() if len(ids) else shard
-            data += ids
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(1), batch.column(0), pa.array(slots % per_shard * stride), batch.column(2),
-                 pa.array([zlib.crc32(x) for x in ids], pa.int64()), batch.column(4)], schema=listed)
+            slots = batch.column(1).to_numpy()
+            shards = slots // per_shard
+            for shard, ids in zip(shards.tolist(), batch.column(4), strict=True):
+                if shard != open_shard and data:
+                    write_file(f"{folder}/shards", f"{open_shard:08d}.bin", b"".join(data))
+                    data = []
+                open_shard = shard
+                data.append(pa.decompress(ids.as_buffer(), stride, "zstd", asbytes=True))
+            yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(
+                (batch.column(1), pa.array(shards), pa.array(slots % per_shard * stride), *batch.columns[2:4],
+                 batch.column(5)), listed, strict=True)], schema=listed)
         if data:
-            write_file(f"{folder}/shards", f"{shard:08d}.bin", b"".join(data))
+            write_file(f"{folder}/shards", f"{open_shard:08d}.bin", b"".join(data))
 
-    shards = max(1, -(-total // per_shard))
-    (docs.select(id_column, F.col(text_column).cast("string").alias("__text")).mapInArrow(sequences, row)
-     .repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
+    tasks = max(1, -(-total // (per_shard * per_task)))
+    (cuts.mapInArrow(place, placed).repartitionById(tasks, F.col("task")).sortWithinPartitions("slot")
      .mapInArrow(write, index).write.parquet(f"{folder}/index"))
     write_file(folder, "layout.json", json.dumps({
         "sequences": total, "length": length, "per_shard": per_shard, "dtype": kind.str, "key": key}).encode())

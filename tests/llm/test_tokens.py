@@ -83,3 +83,14 @@ def test_shards_hold_every_token_once(docs, nothing, rows, library, scratch):
     assert {i for r in index for i in r.doc_ids} == {i for i, _ in rows}
     assert np.array_equal(np.concatenate(list(read_sequences(f"{scratch}/a", 55))), np.concatenate(sequences[55:]))
     assert write_shards(nothing, f"{scratch}/b").count() == 0
+
+
+def test_every_sequence_lies_in_its_computed_slot(docs, rows, library, scratch):
+    write_shards(docs.coalesce(1), f"{scratch}/c", key=3, length=32, per_shard=20, per_task=2)
+    found = list(read_sequences(f"{scratch}/c"))
+    slots = permute(np.arange(len(found)), len(found), 3)
+    texts = {(i, t): [*expected(library, t), 49407] for i, t in rows}
+    order = [(r.doc_id, r.text) for r in docs.coalesce(1).collect()]
+    wanted = sum((texts[row] for row in order), [])
+    wanted += [49407] * (-len(wanted) % 32)
+    assert np.concatenate([found[s] for s in slots]).tolist() == wanted
