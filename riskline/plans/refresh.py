@@ -38,6 +38,11 @@ MART_MODELS = {"mart_var_cvar": "var_cvar", "mart_risk_ratios": "risk_ratios", "
                "mart_macro_overlay": "macro_overlay", "mart_sector_summary": "sector_summary"}
 
 
+#: Where models are stored that later steps start from.
+STORED = {"landed_prices": "raw_prices", "landed_macro": "raw_macro", "curated": "curated_prices", "staged": "stg_prices",
+          "stg_macro": "stg_macro", "returns": "daily_returns", "rolling": "rolling_stats", "regimes": "macro_regimes"}
+
+
 class RefreshStopped(RuntimeError):
     """Raised inside a refresh when the gate fails under ``enforce``."""
 
@@ -57,6 +62,9 @@ class DailyRefresh:
     results and the step markers; ``export_dir`` receives the CSV marts.
     """
 
+    #: The input tables that a run reads.
+    INPUTS = ("bars", "landings", "instruments", "macro_obs", "macro_series")
+
     def __init__(self, spark: SparkSession, root: str, warehouse: str, export_dir: str,
                  enforce: bool = True, stop_after: str | None = None):
         self.spark = spark
@@ -74,10 +82,12 @@ class DailyRefresh:
         return os.path.join(self.warehouse, "_steps", self.run_id, step)
 
     def inputs(self) -> str:
-        """A digest of what has landed, by which a changed input is noticed."""
-        files = self.tables.landings.agg(F.sum(F.xxhash64("file_name", "status", "landed_at").cast("decimal(38,0)")))
-        rows = self.tables.macro_obs.agg(F.count("*"), F.max("loaded_at"))
-        return str([*files.first(), *rows.first(), self.tables.bars.count()])
+        """A digest of the input tables' files, by which any changed input is noticed."""
+        digest = []
+        for name in self.INPUTS:
+            file = self.tables.read(name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+            digest += file.distinct().agg(F.sum(F.xxhash64(*file.columns).cast("decimal(38,0)"))).first()
+        return str(digest)
 
     def open_run(self, resume: bool) -> None:
         """Take up the last run, or start a new one and record it."""
@@ -114,15 +124,14 @@ class DailyRefresh:
             return self.spark.read.parquet(self.curated_versions()[-1])
         return self.spark.read.parquet(self.table(name))
 
-    def stored_models(self) -> RiskModels:
-        given = {}
-        for model, name in (("landed_prices", "raw_prices"), ("landed_macro", "raw_macro"),
-                            ("curated", "curated_prices"), ("staged", "stg_prices"),
-                            ("stg_macro", "stg_macro"), ("returns", "daily_returns"),
-                            ("rolling", "rolling_stats"), ("regimes", "macro_regimes")):
-            if self.curated_versions() if name == "curated_prices" else path_exists(self.spark, self.table(name)):
-                given[model] = self.read(name)
-        return RiskModels(self.tables, given)
+    def stored_models(self, *names: str) -> RiskModels:
+        """Models over those stored tables that this run has written already.
+
+        Others may be there from an earlier run, and must be computed anew.
+        """
+        return RiskModels(self.tables, {
+            name: self.read(STORED[name]) for name in names
+            if (self.curated_versions() if name == "curated" else path_exists(self.spark, self.table(STORED[name])))})
 
     def store_tests(self, layer: str) -> None:
         """Store the failure counts of the layer's model tests."""
@@ -141,7 +150,7 @@ class DailyRefresh:
         self.write(landing.land_macro_files(self.tables.macro_obs), "raw_macro")
 
     def gate(self) -> None:
-        m = self.stored_models()
+        m = self.stored_models("landed_prices", "landed_macro")
         try:
             quality.quality_gate(self.spark, m.landed_prices, m.landed_macro, self.tables.instruments,
                                  self.tables.macro_series, enforce=self.enforce,
@@ -161,22 +170,22 @@ class DailyRefresh:
         self.write(merged.select(*CURATED_COLUMNS), f"curated_prices/version-{len(versions):08d}")
 
     def staging(self) -> None:
-        m = self.stored_models()
+        m = self.stored_models("landed_macro", "curated")
         self.write(prices.stg_prices(m.curated, self.tables.instruments).select(*prices.STG_PRICES_COLUMNS),
                    "stg_prices", "stg_prices")
         self.write(m.stg_macro.orderBy("date"), "stg_macro", "stg_macro")
         self.store_tests("staging")
 
     def intermediate(self) -> None:
-        m = self.stored_models()
+        m = self.stored_models("staged", "stg_macro")
         self.write(prices.daily_returns(m.staged).select(*prices.DAILY_RETURNS_COLUMNS), "daily_returns", "daily_returns")
-        s = self.stored_models()
+        s = self.stored_models("staged", "stg_macro", "returns")
         self.write(rolling.rolling_stats(s.returns).select(*rolling.ROLLING_STATS_COLUMNS), "rolling_stats", "rolling_stats")
         self.write(s.regimes, "macro_regimes", "macro_regimes")
         self.store_tests("intermediate")
 
     def marts(self) -> None:
-        m = self.stored_models()
+        m = self.stored_models(*STORED)
         m.store("panel", self.table("risk_panel"))
         for name, mart in m.marts().items():
             self.write(mart, name, MART_MODELS.get(name, name))
