@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskline import settings
 from riskline.operators import (
-    correlation, curate, drawdown, macro, portfolio, prices, quality, regimes, reports, rolling, stress, tail,
+    correlation, curate, drawdown, hedges, macro, portfolio, prices, quality, regimes, reports, rolling, stress, tail,
 )
 from riskline.operators.curate import CURATED_COLUMNS
 from riskline.plans import publish, restated
@@ -194,6 +194,14 @@ def period_correlation(spark: SparkSession, root: str) -> DataFrame:
     return correlation.period_correlation(m.correlation, m.tables.episodes)
 
 
+def sector_hedges(spark: SparkSession, root: str, pairs: DataFrame | None = None) -> DataFrame:
+    """How closely each stock follows a fund; by default every stock with the fund of its sector."""
+    m = models(spark, root)
+    pairs = hedges.sector_fund_pairs(m.tables.instruments) if pairs is None else pairs
+    funds = m.only(pairs.select(F.col("fund").alias("ticker")))
+    return hedges.rolling_hedges(m.returns, funds.returns, pairs)
+
+
 def macro_overlay(spark: SparkSession, root: str) -> DataFrame:
     return models(spark, root).overlay
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from riskline.operators.correlation import CORRELATION_SPIKES_SQL, SECTOR_CORRELATION_SQL, SECTOR_PAIRS_SQL
 from riskline.operators.curate import CURATED_PRICES_SQL
 from riskline.operators.drawdown import DRAWDOWN_SQL, WORST_DRAWDOWN_SQL
+from riskline.operators.hedges import SECTOR_HEDGES_SQL
 from riskline.operators.macro import MACRO_REGIMES_FILLED_SQL, MACRO_REGIMES_SQL, STG_MACRO_SQL
 from riskline.operators.prices import STAGED_PRICES_SQL
 from riskline.operators.portfolio import DIVERSIFICATION_SQL
@@ -159,3 +160,4 @@ RESTATED_RISK = RESTATED_RISK_SQL.format(after=VAR_CVAR, before=compose(
 SAVE_MACRO_SERIES = compose(LANDED_MACRO_SQL, select="""
 SELECT * FROM landed_macro WHERE date >= DATE '2020-01-01'
   AND series_id IN ('DFF', 'CPIAUCSL', 'VIXCLS', 'T10Y2Y', 'BAMLH0A0HYM2', 'USREC')""")
+SECTOR_HEDGES = compose(*_PRICES, SECTOR_HEDGES_SQL, select="SELECT * FROM sector_hedges")

@@ -14,7 +14,8 @@ from riskline.sources.feed import load_price_feed
 from riskline.sources.files import write_macro_series
 
 
-@pytest.mark.parametrize("name", ["diversification_ratio", "regime_spells", "restated_risk", "save_macro_series"])
+@pytest.mark.parametrize("name", ["diversification_ratio", "regime_spells", "restated_risk", "save_macro_series",
+                                  "sector_hedges"])
 def test_reports_match_their_sql(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     db = duckdb.connect()
