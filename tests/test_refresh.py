@@ -29,6 +29,8 @@ def test_interrupted_refresh_resumes_to_the_same_tables(spark, data_root, scratc
     stored = spark.read.parquet(f"{wh}/mart_var_cvar")
     direct = marts["mart_var_cvar"]
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
+    # A later run replaces the tables of this one without reading them.
+    assert {r["table"]: r["rows"] for r in DailyRefresh(spark, root, wh, exp, enforce=False).run().collect()} == counts
 
 
 def test_resuming_after_a_failed_gate_runs_the_gate_again(spark, data_root, scratch):
