@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskline.operators.drawdown import drawdown_columns
 from riskline.operators.rolling import rolling_stats
+from riskline.operators.tail import approx_var
 from riskline.plans.panel import risk_panel
 
 
@@ -24,6 +25,11 @@ def test_panel_adds_all_figures_in_one_pass_without_sliding_frames(spark, capsys
     assert "Window" not in plan
 
 
+def test_approximate_value_at_risk_reads_no_sliding_frames(spark, capsys):
+    approx_var(spark.createDataFrame([], "date date, ticker string, log_return double")).explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_drawdown_and_statistics_equal_sliding_frames(spark):
     rng = random.Random(5)
     rows = [(t, day, rng.choice([None, 0.0, *[rng.uniform(1, 9) for _ in range(8)]]), rng.choice([None, rng.gauss(0, 0.02)]))
