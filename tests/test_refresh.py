@@ -24,6 +24,8 @@ def test_interrupted_refresh_resumes_to_the_same_tables(spark, data_root, scratc
     staged_files = sorted(os.listdir(f"{wh}/stg_prices"))
     counts = {r["table"]: r["rows"] for r in DailyRefresh(spark, root, wh, exp, enforce=False).run(resume=True).collect()}
     assert sorted(os.listdir(f"{wh}/stg_prices")) == staged_files
+    # The trailing statistics have a table of their own.
+    assert "mean_63d" not in spark.read.parquet(f"{wh}/risk_panel").columns
     marts = RiskModels(Tables(spark, root)).marts()
     assert counts == {name: df.count() for name, df in marts.items()}
     stored = spark.read.parquet(f"{wh}/mart_var_cvar")
