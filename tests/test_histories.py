@@ -3,9 +3,11 @@
 import math
 import random
 
+import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from riskline.functions.histories import Values
 from riskline.operators.drawdown import drawdown_columns
 from riskline.operators.rolling import rolling_stats
 from riskline.operators.tail import approx_var
@@ -48,3 +50,8 @@ def test_drawdown_and_statistics_equal_sliding_frames(spark):
         assert own.days_underwater_1yr == r.days_underwater_1yr
         assert close_to(own.drawdown_pct, r.drawdown_pct) and close_to(own.rolling_peak, r.rolling_peak)
         assert close_to(stat.mean_21d, r.mean_21d) and close_to(stat.std_21d, r.std_21d)
+
+
+def test_halves_of_a_unit_are_rounded_away_from_zero():
+    units = [0.5, 1.5, 2.5, -0.5, -2.5, 0.25]
+    assert Values.of(pa.chunked_array([[u * 1e-15 for u in units]])).units.tolist() == [1, 2, 3, -1, -3, 0]
