@@ -17,7 +17,8 @@ def publish_models(lazy: RiskModels, stored: RiskModels, warehouse: str) -> Data
     Views belong to the session and are computed from the raw tables whenever
     they are read; ``REFRESH TABLE <view>`` picks up files that came since. Marts keep
     their rows until they are published again, and are replaced in full. ``lazy``
-    gives the views, and ``stored``, whose shared parts are computed already, the marts.
+    gives the views, and ``stored``, whose shared parts are computed already, the marts. The rows of a
+    view are counted in the same model of ``stored``, which spares computing it once more from the raw tables.
     """
     spark = lazy.spark
     views = {
@@ -32,6 +33,8 @@ def publish_models(lazy: RiskModels, stored: RiskModels, warehouse: str) -> Data
     marts = stored.marts()
     for name, mart in marts.items():
         publish_table(mart, name, warehouse)
+    counted = {"stg_prices": stored.staged, "stg_macro": stored.stg_macro, "int_daily_returns": stored.returns,
+               "int_rolling_stats": stored.rolling, "int_macro_regimes": stored.regimes}
     return spark.createDataFrame(
-        [(name, "view" if name in views else "table", spark.table(name).count()) for name in (*views, *marts)],
+        [(name, "view", counted[name].count()) for name in views] + [(name, "table", spark.table(name).count()) for name in marts],
         "model string, kind string, rows bigint")

@@ -6,6 +6,7 @@ import pytest
 
 from riskline import jobs
 from riskline.operators.drawdown import drawdown
+from riskline.plans import publish
 
 
 @pytest.fixture(scope="module")
@@ -18,3 +19,13 @@ def test_drawdown_is_read_from_the_stored_price_rows(shared, capsys):
     assert "FlatMapGroupsInArrow" not in capsys.readouterr().out
     fresh = drawdown(jobs.models(shared.spark, shared.tables.root).staged)
     assert sorted(map(str, shared.drawdown.collect())) == sorted(map(str, fresh.collect()))
+
+
+def test_published_views_are_counted_in_stored_rows(shared, tmp_path, monkeypatch):
+    lazy, read = jobs.models(shared.spark, shared.tables.root), []
+    table = type(shared.spark).table
+    monkeypatch.setattr(type(shared.spark), "table", lambda self, name: read.append(name) or table(self, name))
+    rows = {r.model: r.rows for r in publish.publish_models(lazy, shared, str(tmp_path)).collect()}
+    assert "int_rolling_stats" not in read
+    monkeypatch.undo()
+    assert all(rows[name] == shared.spark.table(name).count() for name in rows)
