@@ -7,6 +7,8 @@ import pytest
 from riskline import jobs
 from riskline.operators.drawdown import drawdown
 from riskline.plans import publish
+from riskline.plans.panel import TASKS_PER_READ, pin_partitions
+from riskline.sources.tables import Tables
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +31,9 @@ def test_published_views_are_counted_in_stored_rows(shared, tmp_path, monkeypatc
     assert "int_rolling_stats" not in read
     monkeypatch.undo()
     assert all(rows[name] == shared.spark.table(name).count() for name in rows)
+
+
+def test_parts_by_ticker_grow_with_the_files_read(spark, data_root):
+    bars = Tables(spark, os.path.join(data_root, "sf0.001")).bars
+    many = bars.repartition(40)
+    assert pin_partitions(bars, "ticker", source=many).rdd.getNumPartitions() == 40 * TASKS_PER_READ
