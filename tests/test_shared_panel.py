@@ -23,6 +23,18 @@ def test_drawdown_is_read_from_the_stored_price_rows(shared, capsys):
     assert sorted(map(str, shared.drawdown.collect())) == sorted(map(str, fresh.collect()))
 
 
+def test_marts_do_without_the_rolling_statistics(shared, capsys):
+    jobs.metric_by_regime(shared.spark, shared.tables.root).explain()
+    plan = capsys.readouterr().out
+    assert "std_252d" in plan and "std_63d" not in plan
+    marts = jobs.shared_models(shared.spark, shared.tables.root, with_rolling=False)
+    assert "std_252d" not in marts.price_panel.columns
+    for name in ("risk_ratios", "overlay", "rolling"):
+        columns = getattr(shared, name).columns
+        own, full = (sorted(map(str, getattr(m, name).select(*columns).collect())) for m in (marts, shared))
+        assert own == full and own
+
+
 def test_published_views_are_counted_in_stored_rows(shared, tmp_path, monkeypatch):
     lazy, read = jobs.models(shared.spark, shared.tables.root), []
     table = type(shared.spark).table
