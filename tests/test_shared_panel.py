@@ -6,7 +6,9 @@ import pytest
 
 from riskline import jobs
 from riskline.operators.drawdown import drawdown
+from riskline.operators.rolling import ROLLING_STATS_COLUMNS, rolling_figures
 from riskline.plans import publish
+from riskline.plans.models import RiskModels
 from riskline.plans.panel import TASKS_PER_READ, pin_partitions
 from riskline.sources.tables import Tables
 
@@ -35,6 +37,14 @@ def test_marts_do_without_the_rolling_statistics(shared, capsys):
         assert own == full and own
 
 
+def test_columns_that_only_tests_read_are_not_written(shared):
+    m = RiskModels(shared.tables, with_rolling=True)
+    m.store("price_panel", tests_only=rolling_figures().columns)
+    assert not set(rolling_figures().columns) & set(m.price_panel.columns)
+    assert ("not_null", "rolling_stats.date") in m.failures and m.failures == shared.failures
+    assert m.rolling.select(*ROLLING_STATS_COLUMNS).count() == shared.rolling.count() > 0
+
+
 def test_published_views_are_counted_in_stored_rows(shared, tmp_path, monkeypatch):
     lazy, read = jobs.models(shared.spark, shared.tables.root), []
     table = type(shared.spark).table
